@@ -5,4 +5,5 @@ from marketframe.functions.columns import (  # noqa: F401
     nan_to_null,
     round_half_even,
     safe_ratio,
+    utc_date,
 )

@@ -46,3 +46,8 @@ def round_half_even(c: str | Column, places: int = 2) -> Column:
 def sign(c: str | Column) -> Column:
     """-1, 0 or 1; zero is its own sign."""
     return F.signum(_col(c))
+
+
+def utc_date(c: str | Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))

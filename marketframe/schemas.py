@@ -49,6 +49,8 @@ PRICE_TABLE_COLUMNS = [
     "fear_greed_7d", "fear_greed_14d", "fear_greed_30d", "change_percent",
 ]
 
+SERIES_TABLE = _schema(("symbol", _S), ("ts", _TS), ("price", _D), ("volume", _D))
+
 PRICE_TABLE = _schema(("symbol", _S), ("ts", _TS), *[(c, _D) for c in PRICE_TABLE_COLUMNS[2:]])
 
 # Model features in pruning order: twenty required, then six optional.

@@ -292,3 +292,139 @@ def disk_free_percent_job(spark, data_dir):
 
 def apply_retention_job(spark, data_dir, as_of: dt.datetime = DEFAULT_AS_OF):
     return retention.apply_retention(read_landed(spark, data_dir, "landed_files"), as_of)
+
+
+# ---- forecasting ---------------------------------------------------------------------------
+
+def stored_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table computed once, written, and read back, as the forecast jobs read it in production."""
+    return price_table_store(spark).replace(load_price_table(spark, data_dir))
+
+
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled model rows, checkpointed to the shared checkpoint folder: every model pass reads them."""
+    from marketframe.operators import forecast
+    return forecast.model_rows(stored_price_table(spark, data_dir)).checkpoint()
+
+
+def _kept(rows: DataFrame) -> DataFrame:
+    from marketframe.operators import forecast
+    return forecast.prune_correlated_features(forecast.feature_correlations(rows))
+
+
+def model_rows_job(spark, data_dir):
+    from marketframe.operators import forecast
+    rows = forecast.model_rows(stored_price_table(spark, data_dir))
+    return rows.select("symbol", "ts", *schemas.MODEL_FEATURES, "target")
+
+
+def null_profile_job(spark, data_dir):
+    from marketframe.operators import forecast
+    return forecast.null_profile(load_price_table(spark, data_dir))
+
+
+def check_columns_job(spark, data_dir):
+    from marketframe.operators import forecast
+    return forecast.check_columns(load_price_table(spark, data_dir))
+
+
+def feature_correlations_job(spark, data_dir):
+    from marketframe.operators import forecast
+    return forecast.feature_correlations(_model_rows(spark, data_dir))
+
+
+def prune_correlated_features_job(spark, data_dir):
+    return _kept(_model_rows(spark, data_dir))
+
+
+def series_min_rows_job(spark, data_dir):
+    from marketframe.operators import forecast
+    return forecast.series_min_rows(_model_rows(spark, data_dir))
+
+
+def holdout_split_job(spark, data_dir):
+    from marketframe.operators import forecast
+    return forecast.holdout_split(_model_rows(spark, data_dir))
+
+
+def expanding_folds_job(spark, data_dir):
+    from marketframe.operators import forecast
+    return forecast.expanding_folds(_model_rows(spark, data_dir))
+
+
+def _holdout_preprocessing(spark, data_dir, exact=True):
+    from marketframe.operators import forecast
+    rows = _model_rows(spark, data_dir)
+    members = forecast.memberships(rows).where(F.col("split") == forecast.HOLDOUT)
+    return forecast.preprocessing(members, _kept(rows), exact=exact)
+
+
+def _long(pre: DataFrame, *arrays: str) -> DataFrame:
+    names = F.array(*[F.lit(f) for f in schemas.MODEL_FEATURES])
+    zipped = F.arrays_zip(names.alias("feature"), F.col("used").alias("used"), *[F.col(a).alias(a) for a in arrays])
+    return (pre.select("symbol", F.explode(zipped).alias("_e")).where(F.col("_e.used"))
+            .select("symbol", "_e.feature", *[F.col(f"_e.{a}").alias(a) for a in arrays]))
+
+
+def impute_median_job(spark, data_dir):
+    return _long(_holdout_preprocessing(spark, data_dir), "medians").withColumnRenamed("medians", "median")
+
+
+def impute_median_approx_job(spark, data_dir):
+    pre = _holdout_preprocessing(spark, data_dir, exact=False)
+    return _long(pre, "medians").withColumnRenamed("medians", "median")
+
+
+def standardize_features_job(spark, data_dir):
+    long = _long(_holdout_preprocessing(spark, data_dir), "means", "scales")
+    return long.select("symbol", "feature", F.col("means").alias("mean"), F.col("scales").alias("scale"))
+
+
+def _holdout_models(spark, data_dir):
+    from marketframe.operators import forecast
+    rows = _model_rows(spark, data_dir)
+    members = forecast.memberships(rows).where(F.col("split") == forecast.HOLDOUT)
+    return rows, members, forecast.fit_models(members, _kept(rows))
+
+
+def fit_ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout ridge models, stored as arrays in a models table keyed by run name."""
+    from marketframe.operators import forecast
+    _, _, models = _holdout_models(spark, data_dir)
+    arrays = forecast.used_arrays(models).drop("split")
+    path = scratch_path(spark, "models")
+    run = F.concat_ws("_", F.col("symbol"), F.lit(DEFAULT_RUN_TS.strftime("%Y%m%d_%H%M%S")))
+    arrays.withColumn("run_name", run).write.parquet(path)
+    return spark.read.parquet(path).drop("run_name")
+
+
+def score_holdout_job(spark, data_dir):
+    from marketframe.operators import forecast
+    _, members, models = _holdout_models(spark, data_dir)
+    return forecast.score(members, models).select("symbol", "ts", "price", "target", "predicted")
+
+
+def holdout_mae_job(spark, data_dir):
+    from marketframe.operators import forecast
+    _, members, models = _holdout_models(spark, data_dir)
+    return forecast.metrics(forecast.score(members, models)).select("symbol", "n_test", F.col("mae").alias("mae_test"))
+
+
+def directional_accuracy_job(spark, data_dir):
+    from marketframe.operators import forecast
+    _, members, models = _holdout_models(spark, data_dir)
+    return forecast.metrics(forecast.score(members, models)).select("symbol", "directional_accuracy")
+
+
+def cross_validate_job(spark, data_dir):
+    from marketframe.operators import forecast
+    rows = _model_rows(spark, data_dir)
+    members = forecast.memberships(rows).where(F.col("split") >= 0)
+    models = forecast.fit_models(members, _kept(rows))
+    return forecast.cross_validation(forecast.metrics(forecast.score(members, models)))
+
+
+def forecast_batch_job(spark, data_dir):
+    from marketframe.operators import forecast
+    rows = _model_rows(spark, data_dir)
+    return forecast.forecast(rows, _kept(rows))

@@ -95,11 +95,18 @@ def parse_ticker_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("venue") == "exchange").select(*_quote_columns(price))
 
 
+# The fields of a sentiment response that are read; other fields are skipped by the parser.
+SENTIMENT_BODY = "data array<struct<value: string, value_classification: string>>"
+
+
 def parse_sentiment(payloads: DataFrame) -> DataFrame:
-    """Value and label of data[0], dated by the UTC day of the fetch; both NULL unless both are valid."""
-    first = F.get(F.try_variant_get(_variant(), "$.data", "array<variant>"), 0)
-    value_text = F.try_variant_get(first, "$.value", "string")
-    label = F.try_variant_get(first, "$.value_classification", "string")
+    """Value and label of data[0], dated by the UTC day of the fetch; both NULL unless both are valid.
+
+    A typed ``from_json`` reads only the two fields; a body that is not JSON gives a NULL struct.
+    Status is not consulted: an error body simply has no valid reading.
+    """
+    first = F.get(F.from_json(F.col("body"), SENTIMENT_BODY).getField("data"), 0)
+    value_text, label = first.getField("value"), first.getField("value_classification")
     valid = value_text.rlike(INTEGER_TEXT) & label.isNotNull()
     value = F.when(valid, F.trim(value_text).try_cast("int"))
     return payloads.select(

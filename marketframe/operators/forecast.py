@@ -440,9 +440,15 @@ def anchor_rows(rows: DataFrame) -> DataFrame:
 
 def forecast(rows: DataFrame, correlations_kept: DataFrame, exact: bool = True) -> DataFrame:
     """The batch forecast per asset: status, model size, forecast, decision and validation metrics."""
-    status = series_min_rows(rows)
     members = memberships(rows)
     models = fit_models(members, correlations_kept, exact=exact)
+    return forecast_from_models(rows, correlations_kept, members, models)
+
+
+def forecast_from_models(rows: DataFrame, correlations_kept: DataFrame, members: DataFrame, models: DataFrame
+                         ) -> DataFrame:
+    """Forecast rows from already fitted holdout and fold models."""
+    status = series_min_rows(rows)
     per_split = metrics(score(members, models))
     holdout = per_split.where(F.col("split") == HOLDOUT).select("symbol", F.col("mae").alias("mae_test"),
                                                                   "directional_accuracy")

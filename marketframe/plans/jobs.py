@@ -424,7 +424,40 @@ def cross_validate_job(spark, data_dir):
     return forecast.cross_validation(forecast.metrics(forecast.score(members, models)))
 
 
-def forecast_batch_job(spark, data_dir):
-    from marketframe.operators import forecast
-    rows = _model_rows(spark, data_dir)
-    return forecast.forecast(rows, _kept(rows))
+def _run_forecast(spark: SparkSession, data_dir: str, run_ts: dt.datetime, seed_log: bool = False):
+    from marketframe.plans import forecast_run
+    root = scratch_path(spark, "forecast_run")
+    stores = forecast_run.stores_under(spark, root)
+    if seed_log:
+        stores.log.append(forecast_run.existing_log(read_landed(spark, data_dir, "forecast_log")))
+    forecasts = forecast_run.run_forecast(spark, _model_rows(spark, data_dir), read_landed(spark, data_dir, "assets"),
+                                          stores, run_ts, f"{root}/forecasts")
+    return forecasts, stores
+
+
+def forecast_batch_job(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Validate, fit and forecast every asset; the run appends to the log and records runs, models and status."""
+    forecasts, _ = _run_forecast(spark, data_dir, run_ts)
+    return forecasts
+
+
+def record_model_runs_job(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The runs table after one batch forecast run (model arrays go to the models table)."""
+    _, stores = _run_forecast(spark, data_dir, run_ts)
+    return stores.runs.read()
+
+
+def append_predictions_job(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The landed forecast log after appending one batch run's forecasts."""
+    _, stores = _run_forecast(spark, data_dir, run_ts, seed_log=True)
+    return stores.log.read()
+
+
+def forecast_live_job(spark, data_dir):
+    from marketframe.operators import live
+    return live.forecast_live(stored_price_table(spark, data_dir))
+
+
+def fit_ols_job(spark, data_dir):
+    from marketframe.operators import live
+    return live.ols_models(stored_price_table(spark, data_dir))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from marketframe.functions.columns import decision
 from marketframe.operators import layout
+from marketframe.session import materialize
 from marketframe.schemas import MODEL_FEATURES, OPTIONAL_FEATURES, REQUIRED_FEATURES
 
 K = len(MODEL_FEATURES)
@@ -147,7 +148,7 @@ def feature_correlations(rows: DataFrame) -> DataFrame:
     symbol is held in one task. NULL when fewer than two rows qualify or either feature
     is constant over them (minimum equals maximum).
     """
-    partial = rows.select("symbol", *MODEL_FEATURES).mapInPandas(_pair_moment_batches, _PAIR_MOMENTS)
+    partial = materialize(rows.select("symbol", *MODEL_FEATURES).mapInPandas(_pair_moment_batches, _PAIR_MOMENTS))
     key = ["symbol", "a", "b"]
     totals = partial.groupBy(*key).agg(
         F.sum("n").alias("tot_n"), (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("tot_mean_a"),
@@ -297,7 +298,7 @@ def preprocessing(members: DataFrame, kept: DataFrame, exact: bool = True) -> Da
     groups = ["symbol", "split"]
     train = members.where(F.col("role") == "train")
     medians_long = (exact_medians if exact else approx_medians)(train.select(*groups, "x"), groups)
-    medians = _wide(medians_long, groups, "median", "medians")
+    medians = materialize(_wide(medians_long, groups, "median", "medians"))
     model = medians.join(_mask_of(kept), "symbol").select(
         *groups, "medians",
         F.zip_with("keep", "medians", lambda k, m: k & m.isNotNull()).alias("used"))
@@ -312,7 +313,7 @@ def preprocessing(members: DataFrame, kept: DataFrame, exact: bool = True) -> Da
         F.array(*[F.col(f"_s{i}.mean") for i in range(K)]).alias("means"),
         F.array(*[F.when(F.col(f"_s{i}.flat"), F.lit(1.0)).otherwise(F.col(f"_s{i}.sd")) for i in range(K)])
         .alias("scales"))
-    return model.join(stats, groups)
+    return materialize(model.join(stats, groups))
 
 
 def _z(x: Column, pre_medians: Column, means: Column, scales: Column, used: Column) -> Column:
@@ -392,7 +393,7 @@ def fit_models(members: DataFrame, kept: DataFrame, alpha: float = RIDGE_ALPHA,
     gram = _gram(z, groups)
     systems = gram.join(pre.select(*groups, "used"), groups)
     solved = systems.mapInPandas(_solve_ridge_batches(alpha), _SOLVED)
-    return pre.join(solved, groups)
+    return materialize(pre.join(solved, groups))
 
 
 def score(members: DataFrame, models: DataFrame, role: str = "test") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every marketframe job relies on: UTC clock and adaptive execution
 # (coalescing of small shuffle partitions and splitting of skewed join partitions).
@@ -25,11 +25,12 @@ BASE_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "marketframe",
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a local session with the settings the jobs expect."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     conf = dict(BASE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -59,3 +60,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/marketframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used on small intermediate tables that several later steps reuse, so their lineage
+    is neither recomputed nor copied into every downstream plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

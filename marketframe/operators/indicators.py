@@ -216,10 +216,14 @@ def fibonacci_levels(series: DataFrame) -> DataFrame:
     return add_fibonacci(numbered).select("symbol", "ts", *[n for n, _ in FIBONACCI_LEVELS])
 
 
-def indicators(series: DataFrame, rows_per_block: int | None = None) -> DataFrame:
-    """All fourteen stored indicators (plus price and volume) per series row, in one blocked pass."""
+def indicators(series: DataFrame, rows_per_block: int | None = None, keys: Sequence[str] = ("symbol",)
+               ) -> DataFrame:
+    """All fourteen stored indicators (plus price and volume) per series row, in one blocked pass.
+
+    ``keys`` identifies a series; adding a batch id computes every batch separately.
+    """
     lay = lay_out(series, reach=reach_of(BOLLINGER_PERIOD, stacked=max(STOCH_PERIOD, ADX_PERIOD)),
-                  ema_spans=[[MACD_SPANS[:2], MACD_SPANS[2:]]], rows_per_block=rows_per_block,
+                  ema_spans=[[MACD_SPANS[:2], MACD_SPANS[2:]]], rows_per_block=rows_per_block, keys=keys,
                   series_aggs={"_lo": ("min", "price"), "_hi": ("max", "price")})
     w = lay.window
     df = add_price_changes(lay.frame, w)
@@ -229,4 +233,5 @@ def indicators(series: DataFrame, rows_per_block: int | None = None) -> DataFram
     df = add_adx(df, w)
     df = add_stoch_rsi(df, w)
     df = add_fibonacci(df)
-    return layout.own_rows(df).select("symbol", "ts", "price", "volume", *INDICATOR_COLUMNS)
+    extra = [k for k in keys if k != "symbol"]
+    return layout.own_rows(df).select("symbol", *extra, "ts", "price", "volume", *INDICATOR_COLUMNS)

@@ -461,3 +461,40 @@ def forecast_live_job(spark, data_dir):
 def fit_ols_job(spark, data_dir):
     from marketframe.operators import live
     return live.ols_models(stored_price_table(spark, data_dir))
+
+
+# ---- hourly flow and streams ---------------------------------------------------------------
+
+def batch_indicators_job(spark, data_dir):
+    from marketframe.plans import refresh
+    return refresh.batch_indicators(read_landed(spark, data_dir, "chart_payloads"))
+
+
+def hourly_refresh_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from marketframe.plans import refresh
+    return refresh.hourly_refresh(spark, data_dir, scratch_path(spark, "refresh"), as_of, run_ts)
+
+
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the chart payloads landed under ``data_dir`` into a fresh price table; returns its price columns."""
+    from marketframe.plans import refresh
+    from marketframe.streaming import landings
+    root = scratch_path(spark, "incremental")
+    prices = tables.Table(spark, f"{root}/prices", schemas.PRICE_TABLE, sort_by=PRICE_KEY)
+    quarantine = tables.Table(spark, f"{root}/quarantine", refresh.QUARANTINE, sort_by=["payload_id"])
+    out = landings.incremental_refresh(spark, data_dir, prices, quarantine, f"{root}/checkpoint")
+    return out.select(*series.SERIES_COLUMNS)
+
+
+def dedup_ticks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketframe.streaming import landings
+    root = scratch_path(spark, "ticks")
+    return landings.dedup_ticks_stream(spark, data_dir, f"{root}/out", f"{root}/checkpoint")
+
+
+def sentiment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketframe.streaming import landings
+    root = scratch_path(spark, "sentiment_stream")
+    table = tables.Table(spark, f"{root}/sentiment", schemas.SENTIMENT_TABLE, sort_by=["date"])
+    return landings.sentiment_stream(spark, data_dir, table, f"{root}/checkpoint")

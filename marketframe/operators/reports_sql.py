@@ -2,9 +2,9 @@
 
 FORECASTS_CTE = """
 forecasts AS (
-    SELECT symbol, ts, CASE WHEN isnan(predicted_price) THEN NULL ELSE predicted_price END AS predicted_price,
-           CASE WHEN isnan(last_price) THEN NULL ELSE last_price END AS last_price,
-           CASE WHEN isnan(model_mae) THEN NULL ELSE model_mae END AS model_mae, model_version
+    SELECT symbol, ts, CASE WHEN (lower(CAST(predicted_price AS VARCHAR)) = 'nan') THEN NULL ELSE predicted_price END AS predicted_price,
+           CASE WHEN (lower(CAST(last_price AS VARCHAR)) = 'nan') THEN NULL ELSE last_price END AS last_price,
+           CASE WHEN (lower(CAST(model_mae AS VARCHAR)) = 'nan') THEN NULL ELSE model_mae END AS model_mae, model_version
     FROM forecast_log
     QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY ts) = 1
 ),
@@ -34,14 +34,14 @@ FROM job_runs GROUP BY job"""
 
 MEMORY_USAGE_MB_SQL = """
 SELECT instance, id, max(ts) AS ts, arg_max(value, ts) / 1024.0 / 1024.0 AS memory_mb
-FROM host_metrics WHERE metric = 'container_memory_usage_bytes' AND NOT isnan(value)
+FROM host_metrics WHERE metric = 'container_memory_usage_bytes' AND NOT (lower(CAST(value AS VARCHAR)) = 'nan')
 GROUP BY instance, id"""
 
 DISK_FREE_PERCENT_SQL = """
 WITH latest AS (
     SELECT instance, mountpoint, metric, arg_max(value, ts) AS value
     FROM host_metrics
-    WHERE metric IN ('node_filesystem_avail_bytes', 'node_filesystem_size_bytes') AND NOT isnan(value)
+    WHERE metric IN ('node_filesystem_avail_bytes', 'node_filesystem_size_bytes') AND NOT (lower(CAST(value AS VARCHAR)) = 'nan')
     GROUP BY instance, mountpoint, metric
 )
 SELECT a.instance, a.mountpoint, a.value AS avail_bytes, s.value AS size_bytes,
@@ -53,7 +53,7 @@ COUNTER_RATE_SQL = """
 WITH samples AS (
     SELECT DISTINCT instance, id, ts, value,
            to_timestamp(floor(epoch_us(ts) / 120000000) * 120) AS window_start
-    FROM host_metrics WHERE metric = 'container_cpu_usage_seconds_total' AND NOT isnan(value)
+    FROM host_metrics WHERE metric = 'container_cpu_usage_seconds_total' AND NOT (lower(CAST(value AS VARCHAR)) = 'nan')
 ),
 steps AS (
     SELECT *, lag(value) OVER (PARTITION BY instance, id, window_start ORDER BY ts) AS prev FROM samples

@@ -8,9 +8,9 @@ functions over whole series; the tests compare the Spark jobs with it.
 SERIES_CTE = """
 series AS (
     SELECT symbol, ts, price, volume FROM (
-        SELECT symbol, ts, price, CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+        SELECT symbol, ts, price, CASE WHEN (lower(CAST(volume AS VARCHAR)) = 'nan') THEN NULL ELSE volume END AS volume,
                row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at) AS rn
-        FROM price_points WHERE price IS NOT NULL AND NOT isnan(price)
+        FROM price_points WHERE price IS NOT NULL AND NOT (lower(CAST(price AS VARCHAR)) = 'nan')
     ) WHERE rn = 1
 ),
 numbered AS (
@@ -28,10 +28,10 @@ IMPORT_PRICE_HISTORY_SQL = f"WITH {SERIES_CTE} SELECT symbol, ts, price, volume
 
 VALIDATE_PRICE_ROWS_SQL = """
 WITH marked AS (
-    SELECT symbol, ts, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
-           CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume, fetched_at,
+    SELECT symbol, ts, CASE WHEN (lower(CAST(price AS VARCHAR)) = 'nan') THEN NULL ELSE price END AS price,
+           CASE WHEN (lower(CAST(volume AS VARCHAR)) = 'nan') THEN NULL ELSE volume END AS volume, fetched_at,
            row_number() OVER (PARTITION BY symbol, ts
-                              ORDER BY (price IS NULL OR isnan(price)), fetched_at) AS rn
+                              ORDER BY (price IS NULL OR (lower(CAST(price AS VARCHAR)) = 'nan')), fetched_at) AS rn
     FROM price_points
 )
 SELECT symbol, ts, price, volume, fetched_at,

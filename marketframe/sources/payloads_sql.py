@@ -33,8 +33,8 @@ SELECT payload_id, symbol, fetched_at, status, reason FROM (
 ) WHERE reason IS NOT NULL"""
 
 INGEST_MARKET_CHARTS_SQL = f"""WITH {CHARTS_CTE}
-SELECT symbol, ts, price, CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume FROM points
-WHERE price IS NOT NULL AND NOT isnan(price)
+SELECT symbol, ts, price, CASE WHEN (lower(CAST(volume AS VARCHAR)) = 'nan') THEN NULL ELSE volume END AS volume FROM points
+WHERE price IS NOT NULL AND NOT (lower(CAST(price AS VARCHAR)) = 'nan')
 QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at, payload_id) = 1"""
 
 INCREMENTAL_REFRESH_SQL = INGEST_MARKET_CHARTS_SQL

@@ -32,7 +32,7 @@ N_FOLDS = 5
 RIDGE_ALPHA = 1.0
 CORRELATION_LIMIT = 0.9
 # Relative rank error of the approximate quantile sketch that bounds the exact-median search.
-MEDIAN_SKETCH_ACCURACY = 10_000
+MEDIAN_SKETCH_ACCURACY = 1_000
 HOLDOUT = -1
 
 
@@ -232,37 +232,50 @@ def memberships(rows: DataFrame) -> DataFrame:
 def exact_medians(values: DataFrame, groups: list[str], accuracy: int = MEDIAN_SKETCH_ACCURACY) -> DataFrame:
     """Exact median of ``x[i]`` per group and feature index, without holding a group in one task.
 
-    A quantile sketch (partial aggregate) brackets the median between two values a few
-    ranks apart; only values inside that bracket are ranked exactly, with the count of
-    values below it as offset. Groups whose bracket misses a middle rank (the sketch's
-    error bound makes this exceptional) are recomputed exactly on their own.
+    A quantile sketch (partial aggregate) brackets each median between two values a few
+    ranks apart. The brackets are joined to the rows once, as one wide row per group;
+    each row then adds to per-feature counts of values below its bracket (a plain
+    aggregate) and emits only the values inside a bracket, which are ranked exactly.
+    Groups whose bracket misses a middle rank (the sketch's error bound makes this
+    exceptional) are recomputed exactly on their own.
     """
     eps = 1.0 / accuracy
     lo_p, hi_p = max(0.0, 0.5 - 3 * eps), min(1.0, 0.5 + 3 * eps)
-    bounds = values.groupBy(*groups).agg(*[
-        F.struct(F.count(F.col("x")[i]).alias("m"),
-                 F.percentile_approx(F.col("x")[i], F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("b"))
-        .alias(f"_q{i}") for i in range(K)])
-    bound_rows = bounds.select(*groups, F.posexplode(F.array(*[F.col(f"_q{i}") for i in range(K)]))
-                               .alias("i", "_q")).select(
-        *groups, "i", F.col("_q.m").alias("m"), F.col("_q.b")[0].alias("lo"), F.col("_q.b")[1].alias("hi"))
-    long = values.select(*groups, F.posexplode("x").alias("i", "v")).where(F.col("v").isNotNull())
-    banded = long.join(bound_rows.where(F.col("m") > 0), [*groups, "i"])
-    below = banded.groupBy(*groups, "i").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"),
-                                             F.first("m").alias("m"))
-    inside = banded.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    ranked = inside.withColumn("_rank", F.row_number().over(
-        Window.partitionBy(*groups, "i").orderBy("v")))
+    bounds = values.groupBy(*groups).agg(
+        *[F.percentile_approx(F.col("x")[i], F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias(f"_q{i}")
+          for i in range(K)],
+        *[F.count(F.col("x")[i]).alias(f"_m{i}") for i in range(K)])
+    bounds = bounds.select(*groups, F.array(*[F.col(f"_q{i}")[0] for i in range(K)]).alias("lo"),
+                           F.array(*[F.col(f"_q{i}")[1] for i in range(K)]).alias("hi"),
+                           F.array(*[F.col(f"_m{i}") for i in range(K)]).alias("m"))
+    rows = values.join(bounds, groups)
+    below = rows.groupBy(*groups).agg(*[F.count_if(F.col("x")[i] < F.col("lo")[i]).alias(f"_b{i}")
+                                        for i in range(K)])
+    counts = (below.join(bounds, groups)
+              .select(*groups, F.posexplode(F.arrays_zip(
+                  F.array(*[F.col(f"_b{i}") for i in range(K)]).alias("below"), F.col("m").alias("m")))
+                  .alias("i", "_c"))
+              .select(*groups, "i", F.col("_c.below").alias("below"), F.col("_c.m").alias("m"))
+              .where(F.col("m") > 0))
+    inside = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(K - 1)),
+                    lambda i: F.struct(i.alias("i"), F.col("x")[i].alias("v"),
+                                       ((F.col("x")[i] >= F.col("lo")[i]) & (F.col("x")[i] <= F.col("hi")[i]))
+                                       .alias("in"))),
+        lambda e: F.coalesce(e["in"], F.lit(False)))
+    candidates = rows.select(*groups, F.explode(inside).alias("_e")).select(*groups, "_e.i", "_e.v")
+    ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups, "i").orderBy("v")))
     k1 = F.floor((F.col("m") + 1) / 2)
     k2 = F.floor(F.col("m") / 2) + 1
-    picked = (ranked.drop("m").join(below, [*groups, "i"])
+    picked = (ranked.join(counts, [*groups, "i"])
               .where((F.col("_rank") == k1 - F.col("below")) | (F.col("_rank") == k2 - F.col("below")))
               .groupBy(*groups, "i").agg(F.avg("v").alias("median"), F.count(F.lit(1)).alias("_got"),
                                          F.first("m").alias("m")))
     expected = F.when(F.col("m") % 2 == 1, F.lit(1)).otherwise(F.lit(2))
     good = picked.where(F.col("_got") == expected).select(*groups, "i", "median")
-    missed = below.join(good, [*groups, "i"], "left_anti").select(*groups, "i")
-    fallback = (long.join(missed, [*groups, "i"]).groupBy(*groups, "i").agg(F.median("v").alias("median")))
+    missed = counts.join(good, [*groups, "i"], "left_anti").select(*groups, "i")
+    long = values.select(*groups, F.posexplode("x").alias("i", "v")).where(F.col("v").isNotNull())
+    fallback = long.join(missed, [*groups, "i"]).groupBy(*groups, "i").agg(F.median("v").alias("median"))
     return good.unionByName(fallback)
 
 

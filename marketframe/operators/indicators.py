@@ -67,7 +67,7 @@ def lay_out(series: DataFrame, reach: int = 0, ema_spans: Sequence[Sequence[floa
     if block <= halo:
         raise ValueError("block too short for the requested halo")
     numbered = layout.number_rows(series, keys, series_aggs=series_aggs)
-    return Layout(layout.blocked(numbered, block, halo), layout.block_window(keys), block, halo)
+    return Layout(layout.blocked(numbered, block, halo, keys=keys), layout.block_window(keys), block, halo)
 
 
 def add_price_changes(df: DataFrame, w: Window) -> DataFrame:

@@ -55,12 +55,17 @@ def number_rows(df: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "
         *[getattr(F, func)(f"_part_{name}").over(whole).alias(name) for name, (func, _) in series_aggs.items()],
     )
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    return (with_bucket.join(offsets, [*keys, "_bucket"])
+    # Spark accepts a partitioning on a subset of the window keys (here: on the series
+    # alone, left by the offsets window), which would put a whole hot series in one task.
+    # An explicit repartition on every key keeps each (series, bucket) its own unit.
+    split = [*keys, "_bucket"]
+    return (with_bucket.repartition(*split).join(offsets.repartition(*split), split)
             .withColumn("row_num", (F.col("_offset") + F.row_number().over(in_bucket)).cast("int"))
             .drop("_bucket", "_offset"))
 
 
-def blocked(numbered: DataFrame, rows_per_block: int, halo_back: int = 0, halo_forward: int = 0) -> DataFrame:
+def blocked(numbered: DataFrame, rows_per_block: int, halo_back: int = 0, halo_forward: int = 0,
+            keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Assign ``_block`` = (row_num - 1) // rows_per_block and copy boundary rows into neighbour blocks.
 
     The last ``halo_back`` rows of a block are copied into the next block and the first
@@ -80,10 +85,12 @@ def blocked(numbered: DataFrame, rows_per_block: int, halo_back: int = 0, halo_f
         F.when((pos < halo_forward) & (block > 0),
                F.struct((block - 1).alias("_block"), F.lit(False).alias("_own"))),
     )
-    return (numbered.withColumn("_copy", F.explode(F.array_compact(copies)))
-            .withColumn("_block", F.col("_copy._block"))
-            .withColumn("_own", F.col("_copy._own"))
-            .drop("_copy"))
+    exploded = (numbered.withColumn("_copy", F.explode(F.array_compact(copies)))
+                .withColumn("_block", F.col("_copy._block"))
+                .withColumn("_own", F.col("_copy._own"))
+                .drop("_copy"))
+    # Repartition on every key for the same reason as in number_rows.
+    return exploded.repartition(*keys, "_block")
 
 
 def block_window(keys: Sequence[str] = ("symbol",), order: str = "ts") -> Window:

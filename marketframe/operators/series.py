@@ -28,13 +28,14 @@ def import_price_history(points: DataFrame, arrival: str = "fetched_at") -> Data
 
     A partial aggregate (min_by on arrival time) deduplicates without sorting whole keys,
     and keys spread a hot symbol over many tasks. Rows tied on (symbol, ts, arrival) are
-    identical copies, so the choice among them does not matter. Loading the same rows
+    identical copies, so taking each column's value at the earliest arrival separately
+    still gives one landing's values. Loading the same rows
     again, in any batching, gives the same result.
     """
     valid = clean_points(points).where(F.col("price").isNotNull())
-    first = F.min_by(F.struct("price", "volume"), arrival)
-    return (valid.groupBy("symbol", "ts").agg(first.alias("_first"))
-            .select("symbol", "ts", F.col("_first.price").alias("price"), F.col("_first.volume").alias("volume")))
+    # One min_by per column keeps fixed-width buffers, so the aggregate stays hash-based.
+    return valid.groupBy("symbol", "ts").agg(F.min_by("price", arrival).alias("price"),
+                                             F.min_by("volume", arrival).alias("volume"))
 
 
 def validate_price_rows(points: DataFrame) -> DataFrame:

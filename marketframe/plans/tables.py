@@ -56,8 +56,10 @@ class Table:
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.sort_by:
-            # Range-clustered files let readers skip files by key (parquet min/max statistics).
-            out = out.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+            # Hash-spread on the whole key (a hot symbol spans many files), sorted inside each
+            # file so Parquet row-group statistics let a symbol filter skip most row groups.
+            # Range partitioning would cluster better but re-runs the whole input to sample it.
+            out = out.repartition(*self.sort_by).sortWithinPartitions(*self.sort_by)
         out.write.mode(mode).parquet(path)
 
     def append(self, df: DataFrame) -> DataFrame:
@@ -76,6 +78,9 @@ class Table:
 def first_per_key(df: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """One row per key: the earliest by ``arrival`` columns (a partial aggregate, no sort of whole keys)."""
     others = [c for c in df.columns if c not in keys]
+    if len(arrival) == 1:
+        # Rows tied on the arrival column must be copies; per-column min_by stays hash-based.
+        return df.groupBy(*keys).agg(*[F.min_by(c, arrival[0]).alias(c) for c in others])
     first = F.min_by(F.struct(*others), F.struct(*arrival))
     return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
 

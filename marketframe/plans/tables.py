@@ -112,12 +112,13 @@ def merge_columns(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
     joined = mine.join(theirs, keys, "full")
     out = []
     for c in columns:
+        # A column the incoming rows lack counts as NULL there.
+        src = F.col(f"_i_{c}") if c in incoming.columns else F.lit(None).cast(existing.schema[c].dataType)
         if c in keys:
             out.append(F.col(c))
         elif c in update:
-            out.append(F.when(F.col("_in_i"), F.col(f"_i_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
+            out.append(F.when(F.col("_in_i"), src).otherwise(F.col(f"_t_{c}")).alias(c))
         else:
-            src = F.col(f"_i_{c}") if c in incoming.columns else F.lit(None).cast(existing.schema[c].dataType)
             out.append(F.when(F.col("_in_t"), F.col(f"_t_{c}")).otherwise(src).alias(c))
     return joined.select(*out)
 

@@ -34,3 +34,23 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("sep", SEPARATOR).option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
             .csv(path)
             .select("symbol", F.col("timestamp").alias("ts"), "price", "volume"))
+
+
+# Column order of the bulk history file, read by position: asset, timestamp, price, volume, then indicators.
+HISTORY_COLUMNS = [
+    "crypto", "timestamp", "price", "volume", "rsi", "macd", "sma", "macd_signal", "macd_histogram", "upper_band",
+    "lower_band", "adx", "stoch_rsi", "fibo_23", "fibo_38", "fibo_50", "fibo_61", "fibo_78",
+]
+HISTORY_FILE = T.StructType(
+    [T.StructField("crypto", T.StringType()), T.StructField("timestamp", T.TimestampType())]
+    + [T.StructField(c, T.DoubleType()) for c in HISTORY_COLUMNS[2:]])
+
+
+def read_history_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read a bulk history export by column position into price-table columns; features stay NULL.
+
+    The result feeds a first-write-wins insert, so importing a file twice changes nothing.
+    """
+    raw = (spark.read.schema(HISTORY_FILE).option("header", True).option("sep", separator)
+           .option("enforceSchema", True).csv(path))
+    return raw.withColumnRenamed("crypto", "symbol").withColumnRenamed("timestamp", "ts")

@@ -310,11 +310,17 @@ def preprocessing(members: DataFrame, kept: DataFrame, exact: bool = True) -> Da
     """
     groups = ["symbol", "split"]
     train = members.where(F.col("role") == "train")
-    medians_long = (exact_medians if exact else approx_medians)(train.select(*groups, "x"), groups)
-    medians = materialize(_wide(medians_long, groups, "median", "medians"))
-    model = medians.join(_mask_of(kept), "symbol").select(
-        *groups, "medians",
-        F.zip_with("keep", "medians", lambda k, m: k & m.isNotNull()).alias("used"))
+    # Required features are never missing in model rows, so a median only fills optional
+    # ones; fold models need those alone, the holdout model (whose medians are reported) all.
+    optional = F.array(*[F.lit(f in OPTIONAL_FEATURES) for f in MODEL_FEATURES])
+    wanted = F.transform(F.col("x"), lambda v, i: F.when((F.col("split") == HOLDOUT) | optional[i], v))
+    values = train.select(*groups, wanted.alias("x"))
+    medians_long = (exact_medians if exact else approx_medians)(values, groups)
+    medians = _wide(medians_long, groups, "median", "medians")
+    present = train.groupBy(*groups).agg(F.array(*[F.count(F.col("x")[i]) for i in range(K)]).alias("_present"))
+    model = materialize(present.join(medians, groups, "left").join(_mask_of(kept), "symbol").select(
+        *groups, F.coalesce("medians", F.array_repeat(F.lit(None).cast("double"), K)).alias("medians"),
+        F.zip_with("keep", "_present", lambda k, n: k & (n > 0)).alias("used")))
     filled = train.join(model, groups).withColumn(
         "f", F.zip_with("x", "medians", lambda x, m: F.coalesce(x, m)))
     stats = filled.groupBy(*groups).agg(*[
@@ -336,33 +342,23 @@ def _z(x: Column, pre_medians: Column, means: Column, scales: Column, used: Colu
     return F.zip_with(scaled, used, lambda v, u: F.when(u, v).otherwise(F.lit(0.0)))
 
 
-_GRAM_PARTS = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("split", T.IntegerType()),
-                            T.StructField("idx", T.IntegerType()), T.StructField("v", T.DoubleType())])
-# Layout of a flattened Gram summary: K*K entries of Z'Z, K of Z'y, K of sum(z), then sum(y) and the row count.
-_GRAM_SIZE = K * K + 2 * K + 2
-
-
-def _gram_batches(batches):
-    idx = np.arange(_GRAM_SIZE, dtype="int32")
-    for pdf in batches:
-        for (symbol, split), g in pdf.groupby(["symbol", "split"], sort=False):
-            z = np.vstack(g["z"].to_numpy()).astype(float)
-            y = g["target"].to_numpy(dtype=float)
-            parts = np.concatenate([(z.T @ z).ravel(), z.T @ y, z.sum(axis=0), [y.sum(), float(len(y))]])
-            yield pd.DataFrame({"symbol": symbol, "split": np.int32(split), "idx": idx, "v": parts})
-
-
 def _gram(df: DataFrame, groups: list[str]) -> DataFrame:
-    """Z'Z, Z'y, sum(z), sum(y) and the count per (symbol, split), from Arrow-batch partial sums.
+    """Z'Z, Z'y, sum(z), sum(y) and the row count per (symbol, split) as one flattened summary.
 
-    Each batch contributes one flattened summary per model it holds; summaries are summed
-    element by element in long form, so the merge is spread over tasks.
+    A single aggregate of plain sums: each task pre-aggregates its rows (map-side partial
+    aggregation), so only one small row per model and task is shuffled, however many rows
+    a hot asset has.
     """
-    parts = df.select("symbol", "split", "z", "target").mapInPandas(_gram_batches, _GRAM_PARTS)
-    summed = parts.groupBy(*groups, "idx").agg(F.sum("v").alias("v"))
-    return (summed.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("idx", "v"))).alias("_m"))
-            .select(*groups, F.transform(F.sequence(F.lit(0), F.lit(_GRAM_SIZE - 1)), lambda i: F.col("_m")[i])
-                    .alias("summary")))
+    zi = [F.col("z")[i] for i in range(K)]
+    y = F.col("target")
+    gram = [F.sum(zi[i] * zi[j]).alias(f"_g{i}_{j}") for i in range(K) for j in range(i, K)]
+    zy = [F.sum(zi[i] * y).alias(f"_c{i}") for i in range(K)]
+    sz = [F.sum(zi[i]).alias(f"_s{i}") for i in range(K)]
+    wide = df.groupBy(*groups).agg(*gram, *zy, *sz, F.sum(y).alias("_sy"), F.count(F.lit(1)).cast("double").alias("_n"))
+    full = [F.col(f"_g{min(i, j)}_{max(i, j)}") for i in range(K) for j in range(K)]
+    summary = F.array(*full, *[F.col(f"_c{i}") for i in range(K)], *[F.col(f"_s{i}") for i in range(K)],
+                      F.col("_sy"), F.col("_n"))
+    return wide.select(*groups, summary.alias("summary"))
 
 
 _SOLVED = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("split", T.IntegerType()),

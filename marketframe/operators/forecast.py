@@ -245,9 +245,9 @@ def exact_medians(values: DataFrame, groups: list[str], accuracy: int = MEDIAN_S
         *[F.percentile_approx(F.col("x")[i], F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias(f"_q{i}")
           for i in range(K)],
         *[F.count(F.col("x")[i]).alias(f"_m{i}") for i in range(K)])
-    bounds = bounds.select(*groups, F.array(*[F.col(f"_q{i}")[0] for i in range(K)]).alias("lo"),
-                           F.array(*[F.col(f"_q{i}")[1] for i in range(K)]).alias("hi"),
-                           F.array(*[F.col(f"_m{i}") for i in range(K)]).alias("m"))
+    bounds = materialize(bounds.select(*groups, F.array(*[F.col(f"_q{i}")[0] for i in range(K)]).alias("lo"),
+                                       F.array(*[F.col(f"_q{i}")[1] for i in range(K)]).alias("hi"),
+                                       F.array(*[F.col(f"_m{i}") for i in range(K)]).alias("m")))
     rows = values.join(bounds, groups)
     below = rows.groupBy(*groups).agg(*[F.count_if(F.col("x")[i] < F.col("lo")[i]).alias(f"_b{i}")
                                         for i in range(K)])
@@ -273,8 +273,11 @@ def exact_medians(values: DataFrame, groups: list[str], accuracy: int = MEDIAN_S
                                          F.first("m").alias("m")))
     expected = F.when(F.col("m") % 2 == 1, F.lit(1)).otherwise(F.lit(2))
     good = picked.where(F.col("_got") == expected).select(*groups, "i", "median")
-    missed = counts.join(good, [*groups, "i"], "left_anti").select(*groups, "i")
-    long = values.select(*groups, F.posexplode("x").alias("i", "v")).where(F.col("v").isNotNull())
+    good = materialize(good)
+    missed = materialize(counts.join(good, [*groups, "i"], "left_anti").select(*groups, "i"))
+    # Only groups with a missed bracket are exploded again (normally none).
+    retry = values.join(missed.select(*groups).distinct(), groups, "left_semi")
+    long = retry.select(*groups, F.posexplode("x").alias("i", "v")).where(F.col("v").isNotNull())
     fallback = long.join(missed, [*groups, "i"]).groupBy(*groups, "i").agg(F.median("v").alias("median"))
     return good.unionByName(fallback)
 

@@ -393,7 +393,7 @@ def fit_ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, models = _holdout_models(spark, data_dir)
     arrays = forecast.used_arrays(models).drop("split")
     path = scratch_path(spark, "models")
-    run = F.concat_ws("_", F.col("symbol"), F.lit(DEFAULT_RUN_TS.strftime("%Y%m%d_%H%M%S")))
+    run = F.concat_ws("_", F.col("symbol"), F.lit(DEFAULT_RUN_TS.astimezone(UTC).strftime("%Y%m%d_%H%M%S")))
     arrays.withColumn("run_name", run).write.parquet(path)
     return spark.read.parquet(path).drop("run_name")
 

@@ -44,7 +44,7 @@ def load_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_table_store(spark: SparkSession, name: str = "price_table") -> tables.Table:
-    return tables.Table(spark, scratch_path(spark, name), schemas.PRICE_TABLE, sort_by=PRICE_KEY)
+    return tables.Table(spark, scratch_path(spark, name), schemas.PRICE_TABLE, sort_by=PRICE_KEY, month_column="ts")
 
 
 # ---- series and indicators -----------------------------------------------------------------
@@ -53,7 +53,7 @@ def import_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed series rows into a fresh price table, first write wins; returns its key columns."""
     points = series.clean_points(read_landed(spark, data_dir, "price_points")).where(F.col("price").isNotNull())
     store = tables.Table(spark, scratch_path(spark, "series"),
-                         schemas.SERIES_TABLE, sort_by=PRICE_KEY)
+                         schemas.SERIES_TABLE, sort_by=PRICE_KEY, month_column="ts")
     stored = tables.insert_if_absent(store, points, PRICE_KEY, arrival=["fetched_at"])
     return stored.select(*series.SERIES_COLUMNS)
 
@@ -199,7 +199,7 @@ def ingest_market_charts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketframe.plans import refresh
     return refresh.ingest_charts(spark, read_landed(spark, data_dir, "chart_payloads"),
                                  tables.Table(spark, scratch_path(spark, "chart_prices"), schemas.SERIES_TABLE,
-                                              sort_by=PRICE_KEY),
+                                              sort_by=PRICE_KEY, month_column="ts"),
                                  scratch_path(spark, "chart_quarantine")).select(*series.SERIES_COLUMNS)
 
 
@@ -481,7 +481,7 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketframe.plans import refresh
     from marketframe.streaming import landings
     root = scratch_path(spark, "incremental")
-    prices = tables.Table(spark, f"{root}/prices", schemas.PRICE_TABLE, sort_by=PRICE_KEY)
+    prices = tables.Table(spark, f"{root}/prices", schemas.PRICE_TABLE, sort_by=PRICE_KEY, month_column="ts")
     quarantine = tables.Table(spark, f"{root}/quarantine", refresh.QUARANTINE, sort_by=["payload_id"])
     out = landings.incremental_refresh(spark, data_dir, prices, quarantine, f"{root}/checkpoint")
     return out.select(*series.SERIES_COLUMNS)

@@ -17,14 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.functions.columns import utc_date
+
 _SNAPSHOT = "v="
+MONTH = "_month"
+
+
+def month_of(col: str) -> F.Column:
+    """UTC calendar month of a timestamp column as 'yyyy-MM', independent of the session time zone."""
+    return F.date_format(utc_date(col), "yyyy-MM")
 
 
 class Table:
-    """A Parquet table under ``path``: numbered snapshot folders, the highest complete one current."""
+    """A Parquet table under ``path``: numbered snapshot folders, the highest complete one current.
+
+    With ``month_column`` set, files are partitioned by the UTC month of that timestamp, so
+    a batch touching recent months only reads those months when checking its keys.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, sort_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, sort_by: Sequence[str] = (),
+                 month_column: str | None = None):
         self.spark, self.path, self.schema, self.sort_by = spark, path.rstrip("/"), schema, list(sort_by)
+        self.month_column = month_column
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -48,19 +62,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current snapshot, or an empty frame with the table's schema."""
+        return self.read_with_month().select(*self.schema.fieldNames())
+
+    def read_with_month(self) -> DataFrame:
+        """The current snapshot including the month partition column, when the table has one."""
+        full = T.StructType(self.schema.fields + ([T.StructField(MONTH, T.StringType())] if self.month_column
+                                                  else []))
         snaps = self.snapshots()
         if not snaps:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._snapshot_path(snaps[-1]))
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self._snapshot_path(snaps[-1]))
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        writer_partitions = []
+        if self.month_column:
+            out = out.withColumn(MONTH, month_of(self.month_column))
+            writer_partitions = [MONTH]
         if self.sort_by:
             # Hash-spread on the whole key (a hot symbol spans many files), sorted inside each
             # file so Parquet row-group statistics let a symbol filter skip most row groups.
             # Range partitioning would cluster better but re-runs the whole input to sample it.
-            out = out.repartition(*self.sort_by).sortWithinPartitions(*self.sort_by)
-        out.write.mode(mode).parquet(path)
+            out = out.repartition(*self.sort_by).sortWithinPartitions(*writer_partitions, *self.sort_by)
+        out.write.mode(mode).partitionBy(*writer_partitions).parquet(path)
 
     def append(self, df: DataFrame) -> DataFrame:
         """Add rows to the current snapshot (creating the first one) and return the table."""
@@ -90,13 +114,30 @@ def new_keys(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> D
     return incoming.join(existing.select(*keys), list(keys), "left_anti")
 
 
+def new_keys_by_month(table: Table, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows absent from a month-partitioned table, comparing only the months they fall in.
+
+    The stored rows are first semi-joined with the batch's distinct months (one row per
+    calendar month, so the broadcast is bounded by the calendar), so an hourly batch only
+    shuffles the recent months of a table that holds years. The key test is a left outer
+    join on (key, month) with a NULL check, which also lets Spark prune month partitions
+    dynamically when the batch plan is selective.
+    """
+    on = [*keys, MONTH]
+    tagged = incoming.withColumn(MONTH, month_of(table.month_column))
+    months = tagged.select(MONTH).distinct()
+    stored = table.read_with_month().join(F.broadcast(months), MONTH, "left_semi")
+    marker = stored.select(*on, F.lit(True).alias("_exists"))
+    return tagged.join(marker, on, "left").where(F.col("_exists").isNull()).drop("_exists", MONTH)
+
+
 def insert_if_absent(table: Table, incoming: DataFrame, keys: Sequence[str],
                      arrival: Sequence[str] | None = None) -> DataFrame:
     """Insert keys absent from the table; the first write of a key wins, also within the batch."""
     batch = first_per_key(incoming, keys, arrival) if arrival else incoming
     shaped = batch.select(*[F.col(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name)
                             for f in table.schema.fields])
-    fresh = new_keys(table.read(), shaped, keys)
+    fresh = new_keys_by_month(table, shaped, keys) if table.month_column else new_keys(table.read(), shaped, keys)
     return table.append(fresh)
 
 

@@ -31,8 +31,10 @@ def sentiment_average(table: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS
 
     Passing ``lengths=(7, 7, 7)`` reproduces the collector, which ignored the requested length.
     """
-    newest_first = Window.orderBy(F.col("date").desc())
-    ranked = table.select("value", F.row_number().over(newest_first).alias("_rank"))
+    # A top-k keeps only the newest dates (partial top-k per task), so the ranking
+    # window below sees at most max(lengths) rows.
+    newest = table.orderBy(F.col("date").desc()).limit(max(lengths))
+    ranked = newest.select("value", F.row_number().over(Window.orderBy(F.col("date").desc())).alias("_rank"))
     names = ["fear_greed_7d", "fear_greed_14d", "fear_greed_30d"]
     return ranked.agg(*[F.avg(F.when(F.col("_rank") <= n, F.col("value"))).alias(name)
                         for name, n in zip(names, lengths)])

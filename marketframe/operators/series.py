@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import nan_to_null
@@ -43,16 +43,20 @@ def validate_price_rows(points: DataFrame) -> DataFrame:
 
     reason is 'missing_price' for a NULL or NaN price, 'duplicate_key' for a usable row
     that is not the first landing of its key (exactly one of identical copies is kept),
-    else NULL; valid is true exactly when reason is NULL. Groups are single keys, so
-    even a hot symbol spreads over many tasks.
+    else NULL; valid is true exactly when reason is NULL.
+
+    A replayed file can repeat one key any number of times, so the kept row is chosen by a
+    partial aggregate (the smallest row id among the key's earliest usable landings) and
+    joined back, instead of ranking each key's rows in one window task.
     """
-    cleaned = clean_points(points).withColumn("_missing", F.col("price").isNull())
-    first_landing = Window.partitionBy("symbol", "ts").orderBy(F.col("_missing"), F.col("fetched_at"))
-    reason = (F.when(F.col("_missing"), F.lit("missing_price"))
-              .when(F.row_number().over(first_landing) > 1, F.lit("duplicate_key")))
-    return (cleaned.withColumn("reason", reason)
-            .select("symbol", "ts", "price", "volume", "fetched_at",
-                    F.col("reason").isNull().alias("valid"), "reason"))
+    cleaned = clean_points(points).withColumn("_id", F.monotonically_increasing_id())
+    usable = cleaned.where(F.col("price").isNotNull())
+    kept = usable.groupBy("symbol", "ts").agg(F.min_by("_id", F.struct("fetched_at", "_id")).alias("_kept"))
+    marked = cleaned.join(kept, ["symbol", "ts"], "left")
+    reason = (F.when(F.col("price").isNull(), F.lit("missing_price"))
+              .when(F.col("_id") != F.col("_kept"), F.lit("duplicate_key")))
+    return marked.select("symbol", "ts", "price", "volume", "fetched_at",
+                         reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def trailing_batch(series: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:

@@ -44,7 +44,9 @@ def load_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_table_store(spark: SparkSession, name: str = "price_table") -> tables.Table:
-    return tables.Table(spark, scratch_path(spark, name), schemas.PRICE_TABLE, sort_by=PRICE_KEY, month_column="ts")
+    """A fresh price table for a one-shot run. Long-lived tables that take hourly inserts
+    (see the refresh and the streams) are partitioned by month instead."""
+    return tables.Table(spark, scratch_path(spark, name), schemas.PRICE_TABLE, sort_by=PRICE_KEY)
 
 
 # ---- series and indicators -----------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the forecast-log views, venue spreads, operations reports and retention."""
+"""DuckDB statements of the forecast-log views, venue spreads, operations reports and retention."""
 
 FORECASTS_CTE = """
 forecasts AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the sentiment table and how it is attached to price rows."""
+"""DuckDB statements of the sentiment table and of how it is attached to price rows."""
 
 from marketframe.operators.series_sql import SERIES_CTE
 from marketframe.sources.payloads_sql import PARSED_SENTIMENT_CTE

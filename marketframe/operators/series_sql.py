@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over the landed tables as views) for the series, indicator and feature jobs.
+"""DuckDB statements of the series, indicator and feature jobs, over the landed tables as views.
 
 Each constant states a job's result directly from its definition, with plain window
 functions over whole series; the tests compare the Spark jobs with it.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the payload parsers, the chart quarantine and the chart ingest."""
+"""DuckDB statements of the payload parsers, the chart quarantine and the chart ingest."""
 
 # Chart payloads with their validity and array lengths (a missing array counts as empty).
 CHARTS_CTE = """

@@ -1,4 +1,4 @@
-"""Brute-force per-asset forecast in numpy, the reference the distributed jobs are tested against."""
+"""Brute-force per-asset forecast in numpy, which the distributed jobs are tested against."""
 
 import math
 

@@ -7,7 +7,7 @@ import pytest
 from marketframe import schemas
 from marketframe.functions.columns import nan_to_null
 from marketframe.operators import forecast, live
-from tests import forecast_reference as ref
+from tests import forecast_brute_force as ref
 
 
 def synthetic_price_table(seed=7):

@@ -235,3 +235,11 @@ def indicators(series: DataFrame, rows_per_block: int | None = None, keys: Seque
     df = add_fibonacci(df)
     extra = [k for k in keys if k != "symbol"]
     return layout.own_rows(df).select("symbol", *extra, "ts", "price", "volume", *INDICATOR_COLUMNS)
+
+
+def rsi_and_bands(series: DataFrame) -> DataFrame:
+    """RSI and Bollinger bands per row in one blocked pass (no exponential averages, so a short halo)."""
+    lay = lay_out(series, reach=max(BOLLINGER_PERIOD - 1, RSI_PERIOD))
+    df = add_rsi(add_price_changes(lay.frame, lay.window), lay.window)
+    df = add_bollinger(df, lay.window)
+    return layout.own_rows(df).select("symbol", "ts", "price", "rsi", "sma", "upper_band", "lower_band")

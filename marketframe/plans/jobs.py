@@ -135,7 +135,7 @@ def signal_zones_job(spark, data_dir):
 
 
 def latest_indicator_snapshot_job(spark, data_dir):
-    return signals.latest_indicator_snapshot(indicators.indicators(load_series(spark, data_dir)))
+    return signals.latest_indicator_snapshot(indicators.rsi_and_bands(load_series(spark, data_dir)))
 
 
 def export_series_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:

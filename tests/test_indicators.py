@@ -3,6 +3,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.operators import features, indicators as ind
 
@@ -100,3 +101,17 @@ def test_series_do_not_affect_each_other(spark):
     alone = ind.indicators(df.where("symbol = 'small'")).toPandas().sort_values("ts").reset_index(drop=True)
     mixed = ind.indicators(df).where("symbol = 'small'").toPandas().sort_values("ts").reset_index(drop=True)
     pd.testing.assert_frame_equal(alone, mixed)
+
+
+def test_results_ignore_input_order_and_partitioning(spark):
+    _, df = random_walks(spark, seed=11, n=400)
+    base = ind.indicators(df).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    shuffled = df.repartition(7).orderBy(F.rand(5))
+    again = ind.indicators(shuffled).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(base, again, check_exact=False, rtol=1e-12, atol=1e-12)
+
+
+def test_rsi_stays_within_bounds(spark):
+    _, df = random_walks(spark, seed=13, n=300)
+    out = ind.rsi_and_bands(df).toPandas()
+    assert out["rsi"].between(0, 100).all()

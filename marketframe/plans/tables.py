@@ -92,6 +92,25 @@ class Table:
         self._write(df, self._snapshot_path(snaps[-1] if snaps else 1), "append")
         return self.read()
 
+    def overwrite_months(self, df: DataFrame) -> DataFrame:
+        """Replace, in the current snapshot, only the month folders that ``df`` has rows for.
+
+        ``df`` must not be computed from those folders lazily (checkpoint it first). A single
+        writer is assumed; readers of other months are never affected.
+        """
+        if not self.month_column:
+            raise ValueError("only month-partitioned tables can overwrite months")
+        snaps = self.snapshots()
+        if not snaps:
+            return self.append(df)
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .withColumn(MONTH, month_of(self.month_column))
+        if self.sort_by:
+            out = out.repartition(*self.sort_by).sortWithinPartitions(MONTH, *self.sort_by)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
+         .parquet(self._snapshot_path(snaps[-1])))
+        return self.read()
+
     def replace(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next snapshot and return it; the previous snapshot stays readable meanwhile."""
         snaps = self.snapshots()
@@ -165,5 +184,16 @@ def merge_columns(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
 
 
 def upsert_columns(table: Table, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
-    """Merge ``incoming`` into the table (see ``merge_columns``) as a new snapshot."""
-    return table.replace(merge_columns(table.read(), incoming, keys, update))
+    """Merge ``incoming`` into the table (see ``merge_columns``).
+
+    A month-partitioned table rewrites only the months the batch touches: their stored rows
+    are merged with the batch, the result is checkpointed (so it no longer reads the folders
+    it replaces) and written over those month folders. Other tables get a new snapshot.
+    """
+    if not table.month_column:
+        return table.replace(merge_columns(table.read(), incoming, keys, update))
+    months = incoming.select(month_of(table.month_column).alias(MONTH)).distinct()
+    touched = table.read_with_month().join(F.broadcast(months), MONTH, "left_semi").drop(MONTH)
+    merged = merge_columns(touched, incoming, keys, update)
+    from marketframe.session import materialize
+    return table.overwrite_months(materialize(merged))

@@ -144,3 +144,19 @@ def test_history_csv_import_by_position_is_idempotent(spark, tmp_path):
     got = store.read().orderBy("ts").collect()
     assert [(r["symbol"], r["price"], r["volume"], r["sma"], r["sma_7"]) for r in got] == [
         ("coin", 10.5, 3.0, 10.0, None), ("coin", 11.5, None, 10.0, None)]
+
+
+def test_month_partitioned_upsert_rewrites_only_touched_months(spark):
+    store = tables.Table(spark, scratch_path(spark, "t_months"), schemas.PRICE_TABLE, sort_by=["symbol", "ts"],
+                         month_column="ts")
+    jan, feb = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc), dt.datetime(2024, 2, 5, tzinfo=dt.timezone.utc)
+    cols = "symbol string, ts timestamp, price double, volume double, rsi double, sma_7 double"
+    tables.insert_if_absent(store, spark.createDataFrame([("a", jan, 1.0, 1.0, 10.0, 1.0),
+                                                          ("a", feb, 2.0, 1.0, 20.0, 2.0)], cols), ["symbol", "ts"])
+    jan_files = sorted(f for f in store.read().inputFiles() if "_month=2024-01" in f)
+    out = tables.upsert_columns(store, spark.createDataFrame([("a", feb, 9.0, 9.0, 99.0, 7.0),
+                                                              ("b", feb, 3.0, 1.0, 5.0, 6.0)], cols),
+                                ["symbol", "ts"], schemas.FEATURE_COLUMNS)
+    rows = {(r["symbol"], r["ts"].month): (r["price"], r["rsi"], r["sma_7"]) for r in out.collect()}
+    assert rows == {("a", 1): (1.0, 10.0, 1.0), ("a", 2): (2.0, 20.0, 7.0), ("b", 2): (3.0, 5.0, 6.0)}
+    assert sorted(f for f in store.read().inputFiles() if "_month=2024-01" in f) == jan_files

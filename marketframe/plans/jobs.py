@@ -199,10 +199,12 @@ def quarantine_chart_payloads_job(spark: SparkSession, data_dir: str) -> DataFra
 def ingest_market_charts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed chart points into a fresh price table: first landing per key wins (ties: smaller payload_id)."""
     from marketframe.plans import refresh
+    root = scratch_path(spark, "chart_ingest")
     return refresh.ingest_charts(spark, read_landed(spark, data_dir, "chart_payloads"),
                                  tables.Table(spark, scratch_path(spark, "chart_prices"), schemas.SERIES_TABLE,
                                               sort_by=PRICE_KEY, month_column="ts"),
-                                 scratch_path(spark, "chart_quarantine")).select(*series.SERIES_COLUMNS)
+                                 f"{root}/quarantine", f"{root}/ingest_log", DEFAULT_RUN_TS
+                                 ).select(*series.SERIES_COLUMNS)
 
 
 def parse_spot_quotes_job(spark, data_dir):

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.plans import refresh, tables

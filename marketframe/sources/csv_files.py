@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.functions.columns import utc_date
+
 SEPARATOR = ";"
 # Timestamps are written in UTC with microseconds and offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -21,8 +23,10 @@ def write_series_csv(series: DataFrame, path: str) -> None:
     The write fails rather than replace an existing folder; each export goes to a new
     path and readers take the newest.
     """
+    # One task per (asset, month): a hot asset's export is written by many tasks into its folder.
+    month = F.date_format(utc_date("timestamp"), "yyyy-MM")
     (series.select(F.col("ts").alias("timestamp"), "price", "volume", "symbol")
-     .repartition("symbol").sortWithinPartitions("symbol", "timestamp")
+     .repartition("symbol", month).sortWithinPartitions("symbol", "timestamp")
      .write.mode("errorifexists").partitionBy("symbol")
      .option("sep", SEPARATOR).option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(path))

@@ -32,7 +32,8 @@ def import_price_history(points: DataFrame, arrival: str = "fetched_at") -> Data
     still gives one landing's values. Loading the same rows
     again, in any batching, gives the same result.
     """
-    valid = clean_points(points).where(F.col("price").isNotNull())
+    # Testing the raw column lets the NULL check reach the Parquet scan as a pushed filter.
+    valid = clean_points(points.where(F.col("price").isNotNull() & ~F.isnan("price")))
     # One min_by per column keeps fixed-width buffers, so the aggregate stays hash-based.
     return valid.groupBy("symbol", "ts").agg(F.min_by("price", arrival).alias("price"),
                                              F.min_by("volume", arrival).alias("volume"))

@@ -61,9 +61,12 @@ def validate_price_rows(points: DataFrame) -> DataFrame:
 
 
 def trailing_batch(series: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
-    """Rows with as_of - days < ts <= as_of: the batch the hourly indicator run sees."""
+    """Rows with as_of - days < ts <= as_of: the batch the hourly indicator run sees.
+
+    Both bounds are literals, so the range reaches the Parquet scan through the deduplication.
+    """
     end = F.lit(as_of).cast("timestamp")
-    start = end - F.make_dt_interval(F.lit(days))
+    start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp")
     return series.where((F.col("ts") > start) & (F.col("ts") <= end)).select(*SERIES_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import ngram_join, quality, toxicity
+from marketframe.llm import host_rules, mixing, ngram_join, personal_data as private, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the pattern spans, and all spans."""
+    found = private.find_personal_data(_table(spark, folder, "documents"))
+    listed = lambda *kinds: F.array_join(F.transform(F.concat(*kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in private.KINDS],
+                        F.sha2(listed(*private.KINDS), 256).alias("base_sha256"), listed(*private.KINDS, "secret").alias("spans"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of all sources by weight, half as large again as the corpus."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def host_rules_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of every document, and whether it and its source are fit to keep."""
+    return host_rules.judge_documents(_table(spark, folder, "documents"))

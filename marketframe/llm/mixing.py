@@ -7,7 +7,7 @@ Only the bucket that holds the boundary is split further, so nothing is sorted a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.session import materialize
@@ -37,15 +37,16 @@ def source_targets(sizes: DataFrame, share: float = 1.5, weights: tuple[int, ...
         "source", "source_size", F.least(cap.cast("double"), F.coalesce(F.col("level") * F.col("weight"), cap)).alias("target"))
 
 
-def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2), most: int = 2) -> DataFrame:
-    """How often the mix takes every document: doc_id, size, source_size, target, taken, copies.
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - LEVELS * BITS)
 
-    `size` counts words (0 for a null text), `copies` how often the document is taken (0 to `most`), and `taken` is
-    their product. A source's taken words differ from its target by at most half the document at the boundary; rows
-    with the same doc_id and source are taken alike. A null source is a source of its own.
-    """
-    sizes = materialize(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                                         F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - LEVELS * BITS).alias("hash")))
+
+def _copies(most: int) -> Column:
+    return F.least(F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int"), F.lit(most))
+
+
+def _plan(sizes: DataFrame, share: float, weights: tuple[int, ...], most: int) -> DataFrame:
+    """Per source: target, how often all its documents are taken, and the hash below which they are taken once more."""
     targets = materialize(source_targets(sizes, share, weights, most).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")))
     bounds = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"), F.lit(0).cast("long").alias("bound"))
@@ -60,7 +61,30 @@ def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[int, ..
             F.max(F.struct("bound", (F.col("rest") - F.col("before")).alias("rest"), "words")).alias("last"))
             .select("source", "last.rest", "last.bound", "last.words"))
     thresholds = bounds.select("source", (F.col("bound") + F.when(2 * F.col("rest") >= F.col("words"), 1).otherwise(0)).alias("threshold"))
-    table = targets.alias("t").join(thresholds.alias("h"), F.col("t.source").eqNullSafe(F.col("h.source"))).select("t.*", "threshold")
-    copies = F.least(F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int"), F.lit(most))
-    return (sizes.alias("s").join(table.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-            .select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")))
+    return targets.alias("t").join(thresholds.alias("h"), F.col("t.source").eqNullSafe(F.col("h.source"))).select("t.*", "threshold")
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return materialize(documents.select("doc_id", "source", words.alias("size"), _hash().alias("hash")))
+
+
+def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2), most: int = 2) -> DataFrame:
+    """How often the mix takes every document: doc_id, size, source_size, target, taken, copies.
+
+    `size` counts words (0 for a null text), `copies` how often the document is taken (0 to `most`), and `taken` is
+    their product. A source's taken words differ from its target by at most half the document at the boundary; rows
+    with the same doc_id and source are taken alike. A null source is a source of its own.
+    """
+    sizes = _sizes(documents)
+    plan = _plan(sizes, share, weights, most)
+    return (sizes.alias("s").join(plan.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
+            .select("doc_id", "size", "source_size", "target", (_copies(most) * F.col("size")).alias("taken"), _copies(most).alias("copies")))
+
+
+def mixed_documents(documents: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2), most: int = 2) -> DataFrame:
+    """The mix itself: every row of `documents` as often as `mix_sources` takes it, with its columns as they are."""
+    plan = _plan(_sizes(documents), share, weights, most)
+    rows = documents.select("source", _hash().alias("hash"), F.struct("*").alias("row"))
+    return (rows.alias("s").join(plan.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
+            .select("row", F.explode(F.array_repeat(F.lit(1), _copies(most)))).select("row.*"))

@@ -188,3 +188,14 @@ def near_duplicates(documents: DataFrame, percent: int = 75, n: int = 5) -> Data
     named = members.join(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
     return (sets.select("doc_id", "n_shingles", "set_id").join(named.select("set_id", "component_id"), "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 75, n: int = 5) -> DataFrame:
+    """`documents` with one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Of rows with equal doc_id one stays. Rows without doc_id all stay.
+    """
+    groups = near_duplicates(documents.where("doc_id IS NOT NULL"), percent, n)
+    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    named = documents.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(documents.columns).unionByName(documents.where("doc_id IS NULL"))

@@ -153,7 +153,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 def redact(documents: DataFrame) -> DataFrame:
     """`documents` with every span in `text` replaced by its kind in angle brackets; other columns stay as they are."""
-    found = mark_spans(find_patterns(documents), train_spans(find_patterns(documents.select("text"))))
+    rows = documents.select("text", F.struct("*").alias("row"))
+    found = mark_spans(find_patterns(rows), train_spans(find_patterns(documents.select("text"))))
     spans = F.sort_array(F.concat(*KINDS, "secret"))
     masked = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("upto")), lambda seen, s: F.struct(
         F.when(s["end"] <= seen["upto"], seen["out"]).otherwise(F.concat(
@@ -161,5 +162,5 @@ def redact(documents: DataFrame) -> DataFrame:
             F.lit("<"), s["kind"], F.lit(">"))).alias("out"), F.greatest(s["end"], seen["upto"]).alias("upto")),
         lambda seen: F.concat(seen["out"], F.substring("text", seen["upto"] + 1, F.length("text"))))
     any_span = sum((F.size(k) for k in (*KINDS, "secret")), F.lit(0)) > 0
-    return found.select(*[F.when(any_span, masked).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
-                          for c in documents.columns])
+    text = F.when(any_span, masked).otherwise(F.col("text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])

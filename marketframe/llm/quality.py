@@ -133,6 +133,12 @@ def train_quality(documents: DataFrame, ratings: DataFrame, max_rows: int = TRAI
                        np.asarray(table.column("grade")).astype(np.int64))
 
 
+def _tails(model: OrdinalModel, data: np.ndarray, offsets: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    text, bucket, value = hashed_features(data, offsets)
+    tails = model.tails(np.bincount(text, value * model.weights[bucket], minlength=len(offsets) - 1))
+    return tails, tails[:, min(at_least, tails.shape[1]) - 1]
+
+
 def grade_documents(documents: DataFrame, model: OrdinalModel, at_least: int = 1, threshold: float = 0.5) -> DataFrame:
     """Expected grade and tail probability of every document: doc_id, expected_grade, tail_probability, selected.
 
@@ -141,12 +147,19 @@ def grade_documents(documents: DataFrame, model: OrdinalModel, at_least: int = 1
     """
     def score(batches):
         for rows, data, offsets in text_chunks(batches):
-            text, bucket, value = hashed_features(data, offsets)
-            tails = model.tails(np.bincount(text, value * model.weights[bucket], minlength=len(offsets) - 1))
-            tail = tails[:, min(at_least, tails.shape[1]) - 1]
+            tails, tail = _tails(model, data, offsets, at_least)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(tails.sum(1)), pa.array(tail),
                                               pa.array(tail >= threshold)],
                                              ["doc_id", "expected_grade", "tail_probability", "selected"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, expected_grade double, tail_probability double, selected boolean")
+
+
+def select_documents(documents: DataFrame, model: OrdinalModel, at_least: int = 1, threshold: float = 0.5) -> DataFrame:
+    """The rows of `documents` that `grade_documents` selects, with their columns as they are."""
+    def select(batches):
+        for rows, data, offsets in text_chunks(batches):
+            yield rows.filter(pa.array(_tails(model, data, offsets, at_least)[1] >= threshold))
+
+    return documents.mapInArrow(select, documents.schema)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import host_rules, mixing, ngram_join, personal_data as private, quality, toxicity
+from marketframe.llm import host_rules, mixing, ngram_join, permutation_index, pieces, quality, toxicity
+from marketframe.llm import personal_data as private
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +56,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def host_rules_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of every document, and whether it and its source are fit to keep."""
     return host_rules.judge_documents(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    return permutation_index.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def load_vocabulary(folder: str | None = None) -> pieces.PieceModel:
+    """The piece vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
+    return pieces.load_pieces(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document under merge-dropout, and whether they decode to its text."""
+    model = load_vocabulary()
+    decoded = pieces.decode_pieces(pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))

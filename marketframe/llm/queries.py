@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import host_rules, mixing, ngram_join, permutation_index, pieces, quality, toxicity
+from marketframe.llm import host_rules, mixing, ngram_join, permutation_index, pieces, quality, repeated_text, toxicity
+from marketframe.llm import main_text as page_text
 from marketframe.llm import personal_data as private
 
 
@@ -73,3 +74,14 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     model = load_vocabulary()
     decoded = pieces.decode_pieces(pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model), model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"))
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    return page_text.extract_main_text(pages, page_text.train_extractor(pages))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of 400 bytes that occur elsewhere, and a digest of the rest."""
+    return repeated_text.remove_repeats(_table(spark, folder, "documents"))

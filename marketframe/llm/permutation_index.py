@@ -85,14 +85,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
               .select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("query")))
     total = usable.count()
     chosen = [r["vector"] for r in usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(min(max(total // 64, 1), PIVOTS)).collect()]
-    width = len(chosen[0]) if chosen else 1
+    if not chosen:
+        return usable.selectExpr("id query_id", "0 rank", "id vec_id", "0D score").limit(0)
+    width = len(chosen[0])
     pivots = np.array([p for p in chosen if len(p) == width]).reshape(-1, width)
     usable = usable.where(F.size("vector") == width)
 
-    posts = (_pivot_orders(usable.select("id", "vector"), pivots).withColumn("pivot", F.explode(F.slice("pivots", 1, POSTED)))
-             if len(pivots) else usable.limit(0).selectExpr("id", "vector", "array(0) pivots", "0 pivot"))
-    reads = (_pivot_orders(usable.where("query").select("id", "vector"), pivots).withColumn("pivot", F.explode(F.slice("pivots", 1, READ)))
-             if len(pivots) else posts)
+    post = lambda table, count: _pivot_orders(table.select("id", "vector"), pivots).withColumn("pivot", F.explode(F.slice("pivots", 1, count)))
+    posts, reads = post(usable, POSTED), post(usable.where("query"), READ)
     # a popular pivot's file is cut into blocks, so are its queries; every two blocks meet
     sizes = (posts.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("files"))
              .join(reads.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("asks")), "pivot"))
@@ -103,7 +103,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     right = reads.join(sizes, "pivot").withColumn("ask", own("asks")).withColumn("file", each("files"))
     keys, columns = ["pivot", "file", "ask"], ["pivot", "file", "ask", "id", "vector", "pivots"]
     found = (left.select(columns).groupBy(*keys).cogroup(right.select(columns).groupBy(*keys))
-             .applyInArrow(_search(width, max(len(pivots), 1), neighbours), "query_id long, vec_id long, score double"))
+             .applyInArrow(_search(width, len(pivots), neighbours), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")  # a few rows from each block
     return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketframe.session import materialize
 
+LINKS_PER_PARTITION = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in `links` (a, b); a component is named by its smallest node.
@@ -24,6 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
+        edges = edges.coalesce(max(state[0] // LINKS_PER_PARTITION, 1))  # a small graph needs no shuffles
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.llm.storage import stored
 from marketframe.llm.words import hash_ranges, text_chunks
-from marketframe.session import materialize
 
 GRAM = 16
 
@@ -67,9 +67,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                  pa.array((last - begin).astype(np.int32)), pa.array(half.view(np.int64)), pa.array(run.view(np.int64))],
                 ["row_key", "anchor", "first", "last", "half", "run"])
 
-    anchors = materialize(texts.mapInArrow(find, "row_key long, anchor int, first int, last int, half long, run long"))
+    anchors = stored(texts.mapInArrow(find, "row_key long, anchor int, first int, last int, half long, run long"))
     same_half = Window.partitionBy("half")
-    runs = materialize(anchors.groupBy("half", "run").agg(F.count("*").alias("times"), F.min(F.struct("row_key", "anchor")).alias("one"))
+    runs = stored(anchors.groupBy("half", "run").agg(F.count("*").alias("times"), F.min(F.struct("row_key", "anchor")).alias("one"))
                        .withColumns({"runs": F.count("*").over(same_half), "least": F.min("times").over(same_half)})
                        .where("times > 1 OR runs > 1"))
     whole = (anchors.join(runs.where("times > 1").select("half", "run"), ["half", "run"], "left_semi")
@@ -89,9 +89,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("row_key").take(pa.array(text)), pa.array((start - offsets[text]).astype(np.int32)),
                                               pa.array(hash_ranges(data, start, start + length).view(np.int64))], ["row_key", "first", "passage"])
 
-    passages = (texts.join(edges, "row_key").select("row_key", "text", "anchors")
-                .mapInArrow(rank, "row_key long, first int, passage long"))
-    passages = materialize(passages)
+    passages = stored(texts.join(edges, "row_key").select("row_key", "text", "anchors")
+                      .mapInArrow(rank, "row_key long, first int, passage long"))
     twice = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
     single = passages.join(twice, "passage", "left_semi").select("row_key", "first", (F.col("first") + length).alias("last"))
     return whole.unionByName(single)

@@ -136,7 +136,8 @@ def add_fibonacci(df: DataFrame, lo: str = "_lo", hi: str = "_hi") -> DataFrame:
 
 def add_ema(df: DataFrame, lay: Layout, span: float = EMA_SPAN, col: str = "price", out: str = "ema"
             ) -> DataFrame:
-    return df.withColumn(out, recurrences.ema(F.col(col), span, lay.local_index, lay.window))
+    based = df.withColumn("_base", recurrences.block_start(F.col(col), lay.window))
+    return based.withColumn(out, recurrences.ema(F.col(col), span, lay.local_index, lay.window, F.col("_base"))).drop("_base")
 
 
 def add_macd(df: DataFrame, lay: Layout, spans: tuple[float, float, float] = MACD_SPANS) -> DataFrame:
@@ -144,10 +145,12 @@ def add_macd(df: DataFrame, lay: Layout, spans: tuple[float, float, float] = MAC
     short, long_, signal = spans
     idx = lay.local_index
     price = F.col("price")
-    macd = recurrences.ema(price, short, idx, lay.window) - recurrences.ema(price, long_, idx, lay.window)
-    return (df.withColumn("macd", macd)
-            .withColumn("macd_signal", recurrences.ema(F.col("macd"), signal, idx, lay.window))
-            .withColumn("macd_histogram", F.col("macd") - F.col("macd_signal")))
+    base = F.col("_base")
+    macd = recurrences.ema(price, short, idx, lay.window, base) - recurrences.ema(price, long_, idx, lay.window, base)
+    return (df.withColumn("_base", recurrences.block_start(price, lay.window)).withColumn("macd", macd)
+            .withColumn("_base", recurrences.block_start(F.col("macd"), lay.window))
+            .withColumn("macd_signal", recurrences.ema(F.col("macd"), signal, idx, lay.window, base))
+            .withColumn("macd_histogram", F.col("macd") - F.col("macd_signal")).drop("_base"))
 
 
 # Rows a row-count indicator reaches back: a 30-row mean looks 29 rows back; the

@@ -44,10 +44,16 @@ def max_block_rows(span: float) -> int:
     return 1 << 30 if a >= 1.0 else int(math.floor(_LN_SCALE_LIMIT / -math.log1p(-a)))
 
 
-def ema(x: Column, span: float, local_index: Column, w: Window) -> Column:
+def block_start(x: Column, w: Window) -> Column:
+    """The first value of ``x`` in each block, the ``base`` that ``ema`` needs as a column of its own."""
+    return F.first(x, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def ema(x: Column, span: float, local_index: Column, w: Window, base: Column) -> Column:
     """Exponential average of ``x`` seeded with the value on ``local_index`` 1 of each window partition.
 
-    ``w`` must be an ordered window over one block; ``local_index`` counts its rows from 1.
+    ``w`` must be an ordered window over one block; ``local_index`` counts its rows from 1. What is
+    averaged is the distance from ``base``, so that first rows and flat series come out exact.
     """
     a = alpha(span)
     if a >= 1.0:
@@ -55,4 +61,4 @@ def ema(x: Column, span: float, local_index: Column, w: Window) -> Column:
     q = 1.0 - a
     weight = F.when(local_index == 1, F.lit(1.0)).otherwise(F.lit(a))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.pow(F.lit(q), local_index) * F.sum(weight * x * F.pow(F.lit(q), -local_index)).over(running)
+    return base + F.pow(F.lit(q), local_index) * F.sum(weight * (x - base) * F.pow(F.lit(q), -local_index)).over(running)

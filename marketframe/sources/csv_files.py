@@ -50,7 +50,7 @@ HISTORY_FILE = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in HISTORY_COLUMNS[2:]])
 
 
-def read_history_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_history_csv(spark: SparkSession, path: str, separator: str = ";") -> DataFrame:
     """Read a bulk history export by column position into price-table columns; features stay NULL.
 
     The result feeds a first-write-wins insert, so importing a file twice changes nothing.

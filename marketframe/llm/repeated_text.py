@@ -69,13 +69,14 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     anchors = stored(texts.mapInArrow(find, "row_key long, anchor int, first int, last int, half long, run long"))
     same_half = Window.partitionBy("half")
-    runs = stored(anchors.groupBy("half", "run").agg(F.count("*").alias("times"), F.min(F.struct("row_key", "anchor")).alias("one"))
+    runs = stored(anchors.groupBy("half", "run").agg(F.count("*").alias("times"), F.min("row_key").alias("row_key"),
+                                                      F.min_by("anchor", "row_key").alias("anchor"))
                        .withColumns({"runs": F.count("*").over(same_half), "least": F.min("times").over(same_half)})
                        .where("times > 1 OR runs > 1"))
     whole = (anchors.join(runs.where("times > 1").select("half", "run"), ["half", "run"], "left_semi")
              .select("row_key", "first", (F.col("last") + length).alias("last")))
     # edges meet one of each kind of run that shares their half passage; a text's anchors are bounded by its length
-    edges = runs.where("runs > 1 AND least = 1").select("one.*").groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
+    edges = runs.where("runs > 1 AND least = 1").groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
 
     def rank(batches):
         for rows, data, offsets in text_chunks(batches):

@@ -235,7 +235,8 @@ def exact_medians(values: DataFrame, groups: list[str], accuracy: int = MEDIAN_S
     A quantile sketch (partial aggregate) brackets each median between two values a few
     ranks apart. The brackets are joined to the rows once, as one wide row per group;
     each row then adds to per-feature counts of values below its bracket (a plain
-    aggregate) and emits only the values inside a bracket, which are ranked exactly.
+    aggregate) and emits only the values inside a bracket. Equal values are counted first,
+    so ranking sees each value once; where both ends of a bracket agree, that is the median.
     Groups whose bracket misses a middle rank (the sketch's error bound makes this
     exceptional) are recomputed exactly on their own.
     """
@@ -260,19 +261,19 @@ def exact_medians(values: DataFrame, groups: list[str], accuracy: int = MEDIAN_S
     inside = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(K - 1)),
                     lambda i: F.struct(i.alias("i"), F.col("x")[i].alias("v"),
-                                       ((F.col("x")[i] >= F.col("lo")[i]) & (F.col("x")[i] <= F.col("hi")[i]))
+                                       ((F.col("lo")[i] < F.col("hi")[i]) & F.col("x")[i].between(F.col("lo")[i], F.col("hi")[i]))
                                        .alias("in"))),
         lambda e: F.coalesce(e["in"], F.lit(False)))
     candidates = rows.select(*groups, F.explode(inside).alias("_e")).select(*groups, "_e.i", "_e.v")
-    ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups, "i").orderBy("v")))
-    k1 = F.floor((F.col("m") + 1) / 2)
-    k2 = F.floor(F.col("m") / 2) + 1
-    picked = (ranked.join(counts, [*groups, "i"])
-              .where((F.col("_rank") == k1 - F.col("below")) | (F.col("_rank") == k2 - F.col("below")))
-              .groupBy(*groups, "i").agg(F.avg("v").alias("median"), F.count(F.lit(1)).alias("_got"),
-                                         F.first("m").alias("m")))
-    expected = F.when(F.col("m") % 2 == 1, F.lit(1)).otherwise(F.lit(2))
-    good = picked.where(F.col("_got") == expected).select(*groups, "i", "median")
+    in_order = Window.partitionBy(*groups, "i").orderBy("v")
+    ranked = (candidates.groupBy(*groups, "i", "v").agg(F.count(F.lit(1)).alias("_times"))
+              .withColumn("_last", F.sum("_times").over(in_order)))
+    middle = [F.floor((F.col("m") + 1) / 2) - F.col("below"), F.floor(F.col("m") / 2) + 1 - F.col("below")]
+    at = [F.max(F.when((k > F.col("_last") - F.col("_times")) & (k <= F.col("_last")), F.col("v"))) for k in middle]
+    picked = ranked.join(counts, [*groups, "i"]).groupBy(*groups, "i").agg(((at[0] + at[1]) / 2).alias("median"))
+    ends = bounds.select(*groups, F.posexplode(F.arrays_zip("lo", "hi")).alias("i", "_b"))
+    settled = ends.where("_b.lo = _b.hi").select(*groups, "i", F.col("_b.lo").alias("median"))
+    good = picked.where(F.col("median").isNotNull()).unionByName(settled)
     good = materialize(good)
     missed = materialize(counts.join(good, [*groups, "i"], "left_anti").select(*groups, "i"))
     # Only groups with a missed bracket are exploded again (normally none).
@@ -408,14 +409,18 @@ def fit_models(members: DataFrame, kept: DataFrame, alpha: float = RIDGE_ALPHA,
     return materialize(pre.join(solved, groups))
 
 
+def predicted_price() -> Column:
+    """A model's forecast for the features ``x`` of the row it is joined to."""
+    z = _z(F.col("x"), F.col("medians"), F.col("means"), F.col("scales"), F.col("used"))
+    return F.col("intercept") + F.aggregate(F.zip_with(z, "coefficients", lambda a, b: a * b), F.lit(0.0),
+                                            lambda acc, v: acc + v)
+
+
 def score(members: DataFrame, models: DataFrame, role: str = "test") -> DataFrame:
     """Apply each (symbol, split) model to its rows of the given role."""
     groups = ["symbol", "split"]
     rows = members.where(F.col("role") == role).join(models, groups)
-    z = _z(F.col("x"), F.col("medians"), F.col("means"), F.col("scales"), F.col("used"))
-    pred = F.col("intercept") + F.aggregate(F.zip_with(z, "coefficients", lambda a, b: a * b), F.lit(0.0),
-                                             lambda acc, v: acc + v)
-    return rows.withColumn("predicted", pred)
+    return rows.withColumn("predicted", predicted_price())
 
 
 def used_arrays(models: DataFrame) -> DataFrame:
@@ -446,8 +451,11 @@ def cross_validation(fold_metrics: DataFrame) -> DataFrame:
     return folds.groupBy("symbol").agg(F.avg("mae").alias("mae_cv_mean"), F.stddev_pop("mae").alias("mae_cv_std"))
 
 
-def anchor_rows(rows: DataFrame) -> DataFrame:
-    """Each asset's newest model row (the one without a target), as the row to forecast from."""
+def anchor_rows(rows: DataFrame, anchor: str = "newest") -> DataFrame:
+    """The row of each asset to forecast from: its newest, or with "last_labelled" the newest whose next price is known."""
+    if anchor == "last_labelled":
+        newest = F.max_by(F.struct("ts", "price", "target", _x().alias("x")), "ts")
+        return rows.where(F.col("target").isNotNull()).groupBy("symbol").agg(newest.alias("_n")).select("symbol", "_n.*")
     return rows.where(F.col("target").isNull()).select("symbol", "ts", "price", _x().alias("x"))
 
 
@@ -468,10 +476,7 @@ def forecast_from_models(rows: DataFrame, correlations_kept: DataFrame, members:
     cv = cross_validation(per_split)
     hold_models = models.where(F.col("split") == HOLDOUT)
     anchor = anchor_rows(rows).join(hold_models, "symbol")
-    z = _z(F.col("x"), F.col("medians"), F.col("means"), F.col("scales"), F.col("used"))
-    predicted = F.col("intercept") + F.aggregate(F.zip_with(z, "coefficients", lambda a, b: a * b), F.lit(0.0),
-                                                  lambda acc, v: acc + v)
-    forecasts = anchor.select("symbol", predicted.alias("predicted_price"), F.col("price").alias("last_price"),
+    forecasts = anchor.select("symbol", predicted_price().alias("predicted_price"), F.col("price").alias("last_price"),
                               F.aggregate("used", F.lit(0), lambda acc, u: acc + u.cast("int")).alias("_n_used"))
     pruned_count = correlations_kept.select("symbol", F.size("features").cast("int").alias("_n_kept"))
     ok = F.col("status") == "ok"

@@ -116,17 +116,21 @@ def _predict(df: DataFrame) -> DataFrame:
     return df.withColumn("predicted", F.col("intercept") + dot)
 
 
-def forecast_live(price_table: DataFrame) -> DataFrame:
-    """One row per symbol: status, forecast of the newest kept row and test MAE (both rounded), decision."""
+def evaluated(price_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each symbol's status, and per fitted symbol the test MAE, the forecast of its newest row and that row's price."""
     rows = forecast.model_rows(price_table)
     status = live_status(price_table, rows)
     roles = _rows_with_role(rows, status)
-    models = fit_ols(roles)
-    scored = _predict(roles.where(F.col("role") != "train").join(models, "symbol"))
-    per_symbol = scored.groupBy("symbol").agg(
+    scored = _predict(roles.where(F.col("role") != "train").join(fit_ols(roles), "symbol"))
+    return status, scored.groupBy("symbol").agg(
         F.avg(F.when(F.col("role") == "test", F.abs(F.col("target") - F.col("predicted")))).alias("mae"),
         F.max(F.when(F.col("role") == "newest", F.col("predicted"))).alias("predicted"),
         F.max(F.when(F.col("role") == "newest", F.col("price"))).alias("last_price"))
+
+
+def forecast_live(price_table: DataFrame) -> DataFrame:
+    """One row per symbol: status, forecast of the newest kept row and test MAE (both rounded), decision."""
+    status, per_symbol = evaluated(price_table)
     ok = F.col("status") == "ok"
     return status.join(per_symbol, "symbol", "left").select(
         "symbol", "status",

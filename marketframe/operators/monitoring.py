@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.operators.timeline import with_nearest_event
+
 CPU_COUNTER = "container_cpu_usage_seconds_total"
 MEMORY_GAUGE = "container_memory_usage_bytes"
 DISK_AVAIL = "node_filesystem_avail_bytes"
@@ -20,6 +22,17 @@ def job_status(runs: DataFrame) -> DataFrame:
         F.max_by("status", "ts").cast("int").alias("last_status"))
 
 
+def job_outages(runs: DataFrame) -> DataFrame:
+    """Every unbroken run of failures of a job, and the success that ended it (NULL while the job is still down)."""
+    runs = runs.select("job", "ts", "status").distinct()
+    success = F.when(F.col("status") == 1, F.struct("ts"))
+    failures = with_nearest_event(runs, "job", success, later=True, name="recovery").where("status = 0")
+    outages = failures.groupBy("job", F.col("recovery.ts").alias("recovered_at")).agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("last_failure"), F.count(F.lit(1)).alias("failures"))
+    down = (F.unix_micros("recovered_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    return outages.select("job", "started_at", "last_failure", "failures", "recovered_at", down.alias("down_seconds"))
+
+
 def _samples(metrics: DataFrame, *names: str) -> DataFrame:
     return metrics.where(F.col("metric").isin(*names) & ~F.isnan("value"))
 

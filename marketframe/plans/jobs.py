@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas
-from marketframe.operators import features, indicators, monitoring, quotes, retention, sentiment, series, signals
+from marketframe.operators import features, history, indicators, monitoring, quotes, retention, sentiment, series, signals
 from marketframe.plans import tables
-from marketframe.session import scratch_path
+from marketframe.session import materialize, scratch_path
 from marketframe.sources import csv_files, payloads
 from marketframe.sources.landed import read_landed
 
@@ -282,6 +282,10 @@ def job_status_job(spark, data_dir):
     return monitoring.job_status(read_landed(spark, data_dir, "job_runs"))
 
 
+def job_outages_job(spark, data_dir):
+    return monitoring.job_outages(read_landed(spark, data_dir, "job_runs"))
+
+
 def counter_rate_job(spark, data_dir):
     return monitoring.counter_rate(read_landed(spark, data_dir, "host_metrics"))
 
@@ -394,11 +398,13 @@ def _holdout_models(spark, data_dir):
 def fit_ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout ridge models, stored as arrays in a models table keyed by run name."""
     from marketframe.operators import forecast
+    from marketframe.plans import forecast_run
     _, _, models = _holdout_models(spark, data_dir)
     arrays = forecast.used_arrays(models).drop("split")
     path = scratch_path(spark, "models")
-    run = F.concat_ws("_", F.col("symbol"), F.lit(DEFAULT_RUN_TS.astimezone(UTC).strftime("%Y%m%d_%H%M%S")))
-    arrays.withColumn("run_name", run).write.parquet(path)
+    codes = read_landed(spark, data_dir, "assets").select("symbol", "code").dropDuplicates(["symbol"])
+    named = arrays.join(codes, "symbol", "left").withColumn("run_name", forecast_run.run_name(DEFAULT_RUN_TS))
+    named.drop("code").write.parquet(path)
     return spark.read.parquet(path).drop("run_name")
 
 
@@ -467,6 +473,61 @@ def fit_ols_job(spark, data_dir):
     return live.ols_models(stored_price_table(spark, data_dir))
 
 
+def forecast_last_labelled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from each asset's newest row with a known next price, beside that price."""
+    from marketframe.operators import evaluation
+    rows, _, models = _holdout_models(spark, data_dir)
+    return evaluation.forecast_last_labelled(rows, models)
+
+
+def backtest_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the model's decisions over the test rows would have returned, against holding."""
+    from marketframe.operators import evaluation
+    return evaluation.backtest_signals(materialize(score_holdout_job(spark, data_dir)))
+
+
+def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test errors of the ridge model, the live model and an unchanged price, and the best of them."""
+    from marketframe.operators import evaluation, forecast
+    table = stored_price_table(spark, data_dir)
+    rows = materialize(forecast.model_rows(table))
+    members = forecast.memberships(rows).where(F.col("split") == forecast.HOLDOUT)
+    return evaluation.compare_models(forecast.score(members, forecast.fit_models(members, _kept(rows))), table)
+
+
+def forecast_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged forecasts against the prices that followed, per asset and model version."""
+    from marketframe.operators import evaluation
+    return evaluation.forecast_scorecard(read_landed(spark, data_dir, "forecast_log"), load_series(spark, data_dir))
+
+
+# ---- history from other places --------------------------------------------------------------
+
+def import_history_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert exported history lines into a price table, first write wins; unusable lines go to a rejects table."""
+    lines = history.parse_history_lines(read_landed(spark, data_dir, "history_lines"))
+    lines.where("reason IS NOT NULL").select("file", "line_id", "line", "reason").write.parquet(scratch_path(spark, "history_rejects"))
+    valid = lines.where("reason IS NULL").drop("file", "line", "reason")
+    valid = valid.withColumns({c: F.lit(None).cast("double") for c in schemas.FEATURE_COLUMNS})
+    stored = tables.insert_if_absent(price_table_store(spark), valid, PRICE_KEY, arrival=["exported_at", "line_id"])
+    return stored.select("symbol", "ts", *csv_files.HISTORY_COLUMNS[2:])
+
+
+def missing_history_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stretches of days without a price per asset, and how many of them a 30-day pull still reaches."""
+    return history.missing_history(read_landed(spark, data_dir, "assets"), load_series(spark, data_dir), as_of)
+
+
+def rebuild_price_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole price table from everything that ever landed, as after losing the store."""
+    lines = history.parse_history_lines(read_landed(spark, data_dir, "history_lines")).where("reason IS NULL")
+    charts = payloads.parse_market_chart(read_landed(spark, data_dir, "chart_payloads"))
+    points = history.all_points(lines, read_landed(spark, data_dir, "price_points"), charts)
+    points.where("symbol IS NULL OR ts IS NULL OR price IS NULL").write.parquet(scratch_path(spark, "unusable_points"))
+    series_rows = materialize(history.first_landings(points))
+    return price_table_store(spark).replace(features.price_table(series_rows, load_sentiment(spark, data_dir)))
+
+
 # ---- hourly flow and streams ---------------------------------------------------------------
 
 def batch_indicators_job(spark, data_dir):

@@ -25,6 +25,7 @@ LANDED = {
     "job_runs": _schema(("job", _S), ("ts", _TS), ("status", _I), ("duration_s", _D)),
     "host_metrics": _schema(("metric", _S), ("instance", _S), ("id", _S), ("mountpoint", _S),
                             ("ts", _TS), ("value", _D)),
+    "history_lines": _schema(("line_id", _L), ("file", _S), ("exported_at", _TS), ("line_no", _I), ("line", _S)),
     "landed_files": _schema(("path", _S), ("folder", _S), ("kind", _S), ("symbol", _S),
                             ("modified_at", _TS), ("size_bytes", _L)),
 }

@@ -1,5 +1,7 @@
 """DuckDB statements of the forecast-log views, venue spreads, operations reports and retention."""
 
+from marketframe.operators.series_sql import SERIES_CTE
+
 FORECASTS_CTE = """
 forecasts AS (
     SELECT symbol, ts, CASE WHEN (lower(CAST(predicted_price AS VARCHAR)) = 'nan') THEN NULL ELSE predicted_price END AS predicted_price,
@@ -109,3 +111,31 @@ SELECT a.symbol, a.run_ts, a.price AS aggregator_price, e.price AS exchange_pric
 FROM latest a JOIN latest e ON a.symbol = e.symbol AND a.run_ts = e.run_ts
 WHERE a.venue = 'aggregator' AND e.venue = 'exchange' AND a.price IS NOT NULL AND e.price IS NOT NULL
       AND a.price <> 0"""
+
+JOB_OUTAGES_SQL = """
+WITH runs AS (SELECT DISTINCT job, ts, status FROM job_runs),
+failures AS (
+    SELECT f.job, f.ts, (SELECT min(s.ts) FROM runs s WHERE s.job = f.job AND s.status = 1 AND s.ts > f.ts) AS recovered_at
+    FROM runs f WHERE f.status = 0
+)
+SELECT job, min(ts) AS started_at, max(ts) AS last_failure, count(*) AS failures, recovered_at,
+       (epoch_us(recovered_at) - epoch_us(min(ts))) / 1e6 AS down_seconds
+FROM failures GROUP BY job, recovered_at"""
+
+FORECAST_SCORECARD_SQL = f"""
+WITH {SERIES_CTE},
+log AS (
+    SELECT DISTINCT symbol, ts, model_version,
+           CASE WHEN lower(CAST(predicted_price AS VARCHAR)) <> 'nan' THEN predicted_price END AS predicted,
+           CASE WHEN lower(CAST(last_price AS VARCHAR)) <> 'nan' THEN last_price END AS last_price,
+           CASE WHEN lower(CAST(model_mae AS VARCHAR)) <> 'nan' THEN model_mae END AS promised
+    FROM forecast_log
+),
+outcomes AS (
+    SELECT log.*, series.price AS outcome, abs(series.price - predicted) AS error
+    FROM log ASOF LEFT JOIN series ON log.symbol = series.symbol AND log.ts < series.ts
+)
+SELECT symbol, model_version, count(*) AS forecasts, count(error) AS scored, avg(error) AS mae,
+       avg(CASE WHEN error IS NOT NULL THEN promised END) AS mae_promised,
+       avg(CAST(sign(outcome - last_price) = sign(predicted - last_price) AS INT)) AS direction_share
+FROM outcomes GROUP BY symbol, model_version"""

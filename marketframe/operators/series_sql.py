@@ -174,3 +174,38 @@ EMA_SERIES_SQL = f"""WITH {SERIES_CTE}, hist AS (
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xs FROM series
 )
 SELECT symbol, ts, list_reduce(xs, lambda acc, x: (1.0 - 2.0 / 21.0) * acc + 2.0 / 21.0 * x) AS ema FROM hist"""
+
+# Days without a price, up to 2026-01-01; a pull made then reaches back to 2025-12-02.
+MISSING_HISTORY_SQL = f"""
+WITH {SERIES_CTE},
+expected AS (
+    SELECT DISTINCT symbol, CAST(unnest(generate_series(listed_on, least(coalesce(delisted_on, DATE '2026-01-01'), DATE '2026-01-01')
+                                                        - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM assets
+),
+missing AS (
+    SELECT symbol, day, day - CAST(row_number() OVER (PARTITION BY symbol ORDER BY day) AS INT) AS stretch
+    FROM expected ANTI JOIN (SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM series) USING (symbol, day)
+)
+SELECT symbol, min(day) AS from_date, max(day) AS to_date, count(*) AS days,
+       count(*) FILTER (day > DATE '2025-12-02') AS fetchable_days
+FROM missing GROUP BY symbol, stretch"""
+
+_HISTORY_NUMBERS = ["price", "volume", "rsi", "macd", "sma", "macd_signal", "macd_histogram", "upper_band", "lower_band", "adx",
+                    "stoch_rsi", "fibo_23", "fibo_38", "fibo_50", "fibo_61", "fibo_78"]
+
+IMPORT_HISTORY_CSV_SQL = f"""
+WITH fields AS (
+    SELECT line_id, exported_at, list_transform(string_split(replace(line, '"', ''), ';'),
+           lambda x: CASE WHEN lower(x) NOT IN ('', 'nan') THEN x END) AS f
+    FROM history_lines WHERE line_no <> 1
+),
+typed AS (
+    SELECT line_id, exported_at, f[1] AS symbol, TRY_CAST(f[2] AS TIMESTAMPTZ) AS ts,
+           {", ".join(f"TRY_CAST(f[{i}] AS DOUBLE) AS {c}" for i, c in enumerate(_HISTORY_NUMBERS, 3))}
+    FROM fields
+    WHERE len(f) = 18 AND len(list_filter(f[3:], lambda x: x IS NOT NULL AND TRY_CAST(x AS DOUBLE) IS NULL)) = 0
+)
+SELECT symbol, ts, {", ".join(_HISTORY_NUMBERS)} FROM typed
+WHERE symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY exported_at, line_id) = 1"""

@@ -46,16 +46,16 @@ def validate_price_rows(points: DataFrame) -> DataFrame:
     that is not the first landing of its key (exactly one of identical copies is kept),
     else NULL; valid is true exactly when reason is NULL.
 
-    A replayed file can repeat one key any number of times, so the kept row is chosen by a
-    partial aggregate (the smallest row id among the key's earliest usable landings) and
-    joined back, instead of ranking each key's rows in one window task.
+    A replayed file can repeat one key any number of times, so identical rows are counted before
+    keys are compared, and the first landing is chosen by a partial aggregate.
     """
-    cleaned = clean_points(points).withColumn("_id", F.monotonically_increasing_id())
-    usable = cleaned.where(F.col("price").isNotNull())
-    kept = usable.groupBy("symbol", "ts").agg(F.min_by("_id", F.struct("fetched_at", "_id")).alias("_kept"))
-    marked = cleaned.join(kept, ["symbol", "ts"], "left")
+    landing = F.struct("fetched_at", "price", "volume")
+    copies = clean_points(points).groupBy("symbol", "ts", "price", "volume", "fetched_at").agg(F.count(F.lit(1)).alias("_n"))
+    first = copies.where(F.col("price").isNotNull()).groupBy("symbol", "ts").agg(F.min(landing).alias("_first"))
+    marked = (copies.join(first, ["symbol", "ts"], "left")
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))))
     reason = (F.when(F.col("price").isNull(), F.lit("missing_price"))
-              .when(F.col("_id") != F.col("_kept"), F.lit("duplicate_key")))
+              .when((landing != F.col("_first")) | (F.col("_copy") > 1), F.lit("duplicate_key")))
     return marked.select("symbol", "ts", "price", "volume", "fetched_at",
                          reason.isNull().alias("valid"), reason.alias("reason"))
 

@@ -136,7 +136,7 @@ def test_history_csv_import_by_position_is_idempotent(spark, tmp_path):
     header = "a,b,c,d," + ",".join(f"x{i}" for i in range(14))  # header names are ignored: columns go by position
     rows = ["coin,2024-01-01T00:00:00Z,10.5,3,50,1,10,0.5,0.5,11,9,20,40,1,2,3,4,5",
             "coin,2024-01-02T00:00:00Z,11.5,,55,1,10,0.5,0.5,11,9,20,40,1,2,3,4,5"]
-    path.write_text("\n".join([header, *rows]) + "\n")
+    path.write_text("\n".join([header, *rows]).replace(",", ";") + "\n")  # the exports' separator
     store = tables.Table(spark, scratch_path(spark, "t_hist"), schemas.PRICE_TABLE, sort_by=["symbol", "ts"])
     for _ in range(2):
         tables.insert_if_absent(store, csv_files.read_history_csv(spark, str(path)), ["symbol", "ts"])

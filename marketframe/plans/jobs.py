@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas
-from marketframe.operators import features, history, indicators, monitoring, quotes, retention, sentiment, series, signals
+from marketframe.operators import features, history, hourly, indicators, monitoring, quotes, retention, sentiment, series, signals
 from marketframe.plans import tables
 from marketframe.session import materialize, scratch_path
 from marketframe.sources import csv_files, payloads
@@ -531,8 +531,7 @@ def rebuild_price_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- hourly flow and streams ---------------------------------------------------------------
 
 def batch_indicators_job(spark, data_dir):
-    from marketframe.plans import refresh
-    return refresh.batch_indicators(read_landed(spark, data_dir, "chart_payloads"))
+    return hourly.batch_indicators(read_landed(spark, data_dir, "price_points"))
 
 
 def hourly_refresh_job(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

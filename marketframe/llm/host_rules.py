@@ -1,12 +1,18 @@
 """Quality rules whose failures count for a document's whole host.
 
-Some hosts publish little but junk, and rules on single documents miss part of it. So the failures of all rules are
-added up by host, each host's failure rate is drawn towards the rate of all hosts by a beta prior fitted to them (a host
-with few documents is judged mostly by the others), and hosts above a limit lose all their documents.
+What is junk on one host is normal on another: pages about code are full of symbols. So the failures of each rule are
+added up by host, and each host's failure rate is drawn towards the rate of all hosts by a beta prior fitted to them (a
+host with few documents is judged mostly by the others). A document that fails a rule is dropped unless most of its host's
+documents fail it too. Some hosts publish little but junk, and rules on single documents miss part of it: hosts with too
+many failures that aren't normal there lose all their documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +21,8 @@ from marketframe.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
+# The rules that some hosts' documents fail without being junk.
+HOST_RULES = ("symbols", "repeated_lines", "word_length")
 
 
 def text_counts(documents: DataFrame, host: str = "source") -> DataFrame:
@@ -53,31 +61,54 @@ def rule_failures() -> dict[str, Column]:
     }
 
 
+def _shrunken_rates(hosts: DataFrame, failures: Sequence[str]) -> list[Column]:
+    """Per column of failure counts, each host's rate drawn towards that of all hosts by a beta prior fitted to them.
+
+    With a single host, or all at the same rate, the prior is that rate with the weight of a million documents.
+    """
+    rates = [F.col(name) / F.col("documents") for name in failures]
+    found = hosts.agg(F.count("*"), *[f(rate) for rate in rates for f in (F.avg, F.var_pop)]).first()[1:]  # one row
+    shrunken = []
+    for name, mean, variance in zip(failures, found[::2], found[1::2]):
+        mean = mean or 0.0
+        weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
+        shrunken.append((F.col(name) + mean * weight) / (F.col("documents") + weight))
+    return shrunken
+
+
 def host_verdicts(counts: DataFrame, limit: float = 0.5) -> DataFrame:
-    """(host, host_rate, host_kept): a host is kept while its shrunken failure rate stays at or below `limit`.
+    """(host, host_rate, host_kept, and normal_<rule> for each of HOST_RULES).
 
-    The rate is that of documents failing any rule. Without hosts the result is empty; with a single one, or all at the
-    same rate, the prior is that rate with the weight of a million documents. A null host is a host of its own.
+    Failing a rule is normal at a host whose shrunken rate for it is above `limit`, like symbols where code is published.
+    `host_rate` is the shrunken rate of documents that fail any other rule, and a host is kept while it stays at or below
+    `limit`. Without hosts the result is empty. A null host is a host of its own.
     """
-    failed = F.greatest(*[F.coalesce(rule, F.lit(False)).cast("int") for rule in rule_failures().values()])
-    hosts = materialize(counts.groupBy("host").agg(F.count("*").alias("documents"), F.sum(failed).alias("failures")))
-    rate = F.col("failures") / F.col("documents")
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()  # one row
-    mean = mean or 0.0
-    weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
-    shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    return hosts.select("host", shrunk.alias("host_rate"), (shrunk <= limit).alias("host_kept"))
+    rules = {name: F.coalesce(rule, F.lit(False)) for name, rule in rule_failures().items()}
+    alone = reduce(or_, [rule for name, rule in rules.items() if name not in HOST_RULES])
+    # documents by host and the rules they fail: a few rows for each host
+    kinds = materialize(counts.select("host", alone.alias("alone"), *[rules[name].alias(name) for name in HOST_RULES])
+                        .groupBy("host", "alone", *HOST_RULES).agg(F.count("*").alias("n")))
+    hosts = materialize(kinds.groupBy("host").agg(F.sum("n").alias("documents"), *[
+        F.sum(F.when(F.col(name), F.col("n")).otherwise(0)).alias(name) for name in HOST_RULES]))
+    normal = hosts.select("host", *[(rate > limit).alias(f"normal_{name}") for name, rate in zip(HOST_RULES, _shrunken_rates(hosts, HOST_RULES))])
+    failed = reduce(or_, [F.col(name) & ~F.col(f"normal_{name}") for name in HOST_RULES], F.col("alone"))
+    judged = materialize(kinds.alias("k").join(normal.alias("h"), F.col("k.host").eqNullSafe(F.col("h.host"))).drop(F.col("h.host"))
+                         .groupBy("host", *[f"normal_{name}" for name in HOST_RULES])
+                         .agg(F.sum("n").alias("documents"), F.sum(F.when(failed, F.col("n")).otherwise(0)).alias("failures")))
+    rate, = _shrunken_rates(judged, ["failures"])
+    return judged.select("host", rate.alias("host_rate"), (rate <= limit).alias("host_kept"), *[f"normal_{name}" for name in HOST_RULES])
 
 
 def judge_documents(documents: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:
     """Counts and verdict of every document: the columns of `text_counts` but the host, base_failed, kept, host_rate.
 
-    A document with under 10 words, or over a fifth of them in repeated windows, fails by itself; every other one is kept if
-    its host is.
+    A document with under 10 words, or over a fifth of them in repeated windows, fails by itself. Every other one is kept if
+    its host is and it fails no further rule, except those that documents of its host normally fail.
     """
     counts = materialize(text_counts(documents, host))
     rules = rule_failures()
     failed = rules["few_words"] | rules["repeated_words"]
+    unusual = reduce(or_, [rules[name] & ~F.col(f"normal_{name}") for name in HOST_RULES])
     return (counts.alias("c").join(host_verdicts(counts, limit).alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-                    (~failed & F.col("host_kept")).alias("kept"), "host_rate"))
+                    (~failed & ~unusual & F.col("host_kept")).alias("kept"), "host_rate"))

@@ -111,6 +111,17 @@ def test_host_rule_counts(documents):
     assert same["n_repeat_words"] <= same["n_words"]
 
 
+def test_host_sets_which_failures_are_normal(spark):
+    rng = random.Random(5)
+    symbols = lambda: " ".join(f"{w}%%%" for w in _sentence(rng, 20).split())  # made up, like all texts here
+    texts = [("prose", symbols() if i < 4 else _sentence(rng, 20)) for i in range(40)]
+    texts += [("code", _sentence(rng, 20) if i < 4 else symbols()) for i in range(40)]
+    texts += [("junk", _sentence(rng, 20) if i < 4 else "too short") for i in range(40)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, source string, text string")
+    kept = {r["doc_id"] for r in host_rules.judge_documents(table).where("kept").collect()}
+    assert kept == set(range(4, 80))
+
+
 def test_pieces_decode_to_the_text(documents):
     model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     first, again, other, plain = (

@@ -7,6 +7,8 @@ pivots, ranks what it finds by the footrule distance between pivot orders, and c
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -79,17 +81,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
 
     `score` is the Euclidean distance in double precision; ties go to the smaller vec_id. A query never finds its own
     vec_id; rows with the same vec_id count once. Vectors that are null, all zero, or hold nulls or values that aren't
-    finite take no part, nor do those of another length than the pivots. Without usable vectors the result is empty.
+    finite take no part. Between vectors of different lengths there is no distance, so each length is searched on its own,
+    with its own pivots. Without usable vectors the result is empty.
     """
     usable = (vectors.where("vec_id IS NOT NULL").where(_usable(F.col("embedding")))
               .select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("query")))
-    total = usable.count()
-    chosen = [r["vector"] for r in usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(min(max(total // 64, 1), PIVOTS)).collect()]
-    if not chosen:
+    lengths = usable.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("total"), F.max("query").alias("asked")).where("asked").collect()
+    if not lengths:
         return usable.selectExpr("id query_id", "0 rank", "id vec_id", "0D score").limit(0)
-    width = len(chosen[0])
-    pivots = np.array([p for p in chosen if len(p) == width]).reshape(-1, width)
-    usable = usable.where(F.size("vector") == width)
+    return reduce(DataFrame.unionByName, [_neighbours_of_length(usable.where(F.size("vector") == r["width"]), r["total"], neighbours)
+                                          for r in sorted(lengths)])
+
+
+def _neighbours_of_length(usable: DataFrame, total: int, neighbours: int) -> DataFrame:
+    """`nearest_neighbours` of `total` usable vectors (id, vector, query) that all have one length."""
+    chosen = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(min(max(total // 64, 1), PIVOTS)).collect()
+    pivots = np.array([r["vector"] for r in chosen])
+    width = pivots.shape[1]
 
     post = lambda table, count: _pivot_orders(table.select("id", "vector"), pivots).withColumn("pivot", F.explode(F.slice("pivots", 1, count)))
     posts, reads = post(usable, POSTED), post(usable.where("query"), READ)

@@ -29,6 +29,13 @@ def test_neighbours_reach_recall(spark):
     assert permutation_index.nearest_neighbours(table.where("vec_id > 1499"), table["vec_id"] > 0).collect() == []
 
 
+def test_each_vector_length_is_searched(spark):
+    rows = [(i, [float(i + 1)] * (3 if i < 20 else 5)) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = permutation_index.nearest_neighbours(table, table["vec_id"].isin(0, 39), 2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found} == {(0, 1, 1), (0, 2, 2), (39, 1, 38), (39, 2, 37)}
+
+
 def test_main_text_of_an_unseen_layout(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><ul class='main-menu'><li><a href=x>Home</a></li></ul>"
             "<div class='content'><h1>Bridge &amp; road</h1><p>The new  bridge opened on Monday after two years of work.<p>Traffic moved "

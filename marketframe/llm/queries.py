@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import host_rules, mixing, ngram_join, permutation_index, pieces, quality, repeated_text, toxicity
+from marketframe.llm import (collocations, decontamination, host_rules, mixing, ngram_join, permutation_index, pieces, quality,
+                             repeated_text, toxicity, whitening)
 from marketframe.llm import main_text as page_text
 from marketframe.llm import personal_data as private
 
@@ -85,3 +86,21 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in passages of 400 bytes that occur elsewhere, and a digest of the rest."""
     return repeated_text.remove_repeats(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the sixteen strongest directions, each scaled to variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document are passages of benchmark items, and a digest of the items' ids."""
+    found = decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.col("n_words").cast("long"), F.size("hit_words").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hit_words") > 0).alias("contaminated"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words go together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))

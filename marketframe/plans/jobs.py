@@ -24,6 +24,8 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=UTC)
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 1, 10, tzinfo=UTC)
 DEFAULT_SYMBOL = "vorlanix"
 PRICE_KEY = ["symbol", "ts"]
+# Folders of a price table by symbol; raise it with the data (see plans.tables.Table).
+BUCKETS = 16
 
 
 # ---- shared inputs -------------------------------------------------------------------------
@@ -46,7 +48,7 @@ def load_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_table_store(spark: SparkSession, name: str = "price_table") -> tables.Table:
     """A fresh price table for a one-shot run. Long-lived tables that take hourly inserts
     (see the refresh and the streams) are partitioned by month instead."""
-    return tables.Table(spark, scratch_path(spark, name), schemas.PRICE_TABLE, sort_by=PRICE_KEY)
+    return tables.Table(spark, scratch_path(spark, name), schemas.PRICE_TABLE, sort_by=PRICE_KEY, buckets=BUCKETS)
 
 
 # ---- series and indicators -----------------------------------------------------------------
@@ -54,8 +56,7 @@ def price_table_store(spark: SparkSession, name: str = "price_table") -> tables.
 def import_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed series rows into a fresh price table, first write wins; returns its key columns."""
     points = series.clean_points(read_landed(spark, data_dir, "price_points")).where(F.col("price").isNotNull())
-    store = tables.Table(spark, scratch_path(spark, "series"),
-                         schemas.SERIES_TABLE, sort_by=PRICE_KEY, month_column="ts")
+    store = tables.Table(spark, scratch_path(spark, "series"), schemas.SERIES_TABLE, sort_by=PRICE_KEY, buckets=BUCKETS)
     stored = tables.insert_if_absent(store, points, PRICE_KEY, arrival=["fetched_at"])
     return stored.select(*series.SERIES_COLUMNS)
 
@@ -170,7 +171,7 @@ def build_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_price_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 28-column price table written range-clustered by symbol and read back."""
+    """The 28-column price table written in buckets by symbol and read back."""
     store = price_table_store(spark)
     return store.replace(load_price_table(spark, data_dir))
 

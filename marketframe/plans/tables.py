@@ -1,17 +1,21 @@
-"""Stored tables as Parquet folders, with the collector's two write semantics.
+"""Stored tables as Parquet folders behind a manifest, with the collector's two write semantics.
 
 * ``insert_if_absent``: new keys are added, an existing key keeps its first write
-  (also within one batch, by arrival order). Inserts only add rows, so they append
-  new files to the current snapshot.
+  (also within one batch, by arrival order).
 * ``upsert_columns``: new keys insert every column; existing keys overwrite only the
-  named columns, and an incoming NULL does overwrite. This rewrites rows, so the
-  result goes to a new snapshot folder and readers switch to it once it is complete;
-  a path still being read is never overwritten. A single writer per table is assumed.
+  named columns, and an incoming NULL does overwrite.
+
+Every write goes to a folder of its own. Only then does a new manifest, a small file that
+lists the folders of each month, make it part of the table, all at once. So a reader goes on
+with the version it opened, and a write that breaks off changes nothing. Folders that no
+manifest lists any more are left for the store's own tools to delete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +23,11 @@ from pyspark.sql import types as T
 
 from marketframe.functions.columns import utc_date
 
-_SNAPSHOT = "v="
 MONTH = "_month"
+BUCKET = "_bucket"
+ALL = ""
+# Months made up of more folders than this are rewritten as one.
+MAX_FOLDERS = 32
 
 
 def month_of(col: str) -> F.Column:
@@ -29,92 +36,141 @@ def month_of(col: str) -> F.Column:
 
 
 class Table:
-    """A Parquet table under ``path``: numbered snapshot folders, the highest complete one current.
+    """A Parquet table under ``path``; the manifest with the highest number is the current version.
 
     With ``month_column`` set, files are partitioned by the UTC month of that timestamp, so
-    a batch touching recent months only reads those months when checking its keys.
+    a batch touching recent months only reads and rewrites those months. With ``buckets``
+    set, files are also partitioned by a hash of the first ``sort_by`` column, so that one
+    symbol is read from its own bucket. A bucket with a hot symbol is written by several
+    tasks, as several files. A table keeps the number of buckets it began with; choose it so
+    that a bucket (of a month) holds about a gigabyte.
+
+    Two writers at once are noticed: the second to finish fails and can be run again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, sort_by: Sequence[str] = (),
-                 month_column: str | None = None):
+                 month_column: str | None = None, buckets: int = 0):
         self.spark, self.path, self.schema, self.sort_by = spark, path.rstrip("/"), schema, list(sort_by)
-        self.month_column = month_column
+        self.month_column, self.buckets = month_column, buckets
+
+    # ---- manifest ------------------------------------------------------------------------
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def snapshots(self) -> list[int]:
-        """Numbers of the complete snapshots, ascending."""
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(_SNAPSHOT) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(_SNAPSHOT):]))
-        return sorted(found)
-
-    def _snapshot_path(self, n: int) -> str:
-        return f"{self.path}/{_SNAPSHOT}{n:06d}"
+        to_path = jvm.org.apache.hadoop.fs.Path
+        return jvm, to_path, to_path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        _, to_path, fs = self._fs()
+        return [s.getPath().getName() for s in fs.listStatus(to_path(folder))] if fs.exists(to_path(folder)) else []
+
+    def manifest(self) -> tuple[int, dict]:
+        """Number and content of the current manifest: the folders of each month, and the number of buckets."""
+        numbers = [int(name[:-5]) for name in self._names(f"{self.path}/manifest") if name.endswith(".json")]
+        if not numbers:
+            return 0, {"folders": {}, "buckets": self.buckets}
+        jvm, to_path, fs = self._fs()
+        stream = fs.open(to_path(f"{self.path}/manifest/{max(numbers):08d}.json"))
+        try:
+            return max(numbers), json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit(self, number: int, manifest: dict) -> None:
+        """Make ``manifest`` the version after ``number``, unless another writer has been faster."""
+        _, to_path, fs = self._fs()
+        draft = to_path(f"{self.path}/manifest/draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        stream.write(json.dumps(manifest).encode())
+        stream.close()
+        final = to_path(f"{self.path}/manifest/{number + 1:08d}.json")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"{self.path} was changed by another writer meanwhile")
+
+    # ---- reading -------------------------------------------------------------------------
+
+    def months(self) -> list[str]:
+        """The months that have rows; a table without ``month_column`` has one, named ''."""
+        return sorted(self.manifest()[1]["folders"])
 
     def read(self) -> DataFrame:
-        """The current snapshot, or an empty frame with the table's schema."""
+        """The current version, or an empty frame with the table's schema."""
         return self.read_with_month().select(*self.schema.fieldNames())
 
+    def read_key(self, value) -> DataFrame:
+        """Rows whose first ``sort_by`` column equals ``value``, read from its bucket alone."""
+        manifest = self.manifest()[1]
+        found = self._read(manifest, manifest["folders"]).where(F.col(self.sort_by[0]) == value)
+        if manifest["buckets"] and manifest["folders"]:
+            found = found.where(F.col(BUCKET) == self._bucket(F.lit(value), manifest["buckets"]))
+        return found.select(*self.schema.fieldNames())
+
     def read_with_month(self) -> DataFrame:
-        """The current snapshot including the month partition column, when the table has one."""
-        full = T.StructType(self.schema.fields + ([T.StructField(MONTH, T.StringType())] if self.month_column
-                                                  else []))
-        snaps = self.snapshots()
-        if not snaps:
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self._snapshot_path(snaps[-1]))
-
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+        """The current version including the month partition column, when the table has one."""
+        manifest = self.manifest()[1]
+        columns = self.schema.fieldNames() + ([MONTH] if self.month_column else [])
+        return self._read(manifest, manifest["folders"]).select(*columns)
+
+    def _read(self, manifest: dict, months: Iterable[str]) -> DataFrame:
+        fields = self.schema.fields + ([T.StructField(MONTH, T.StringType())] if self.month_column else [])
+        if manifest["buckets"]:
+            fields = [*fields, T.StructField(BUCKET, T.IntegerType())]
+        data = f"{self.path}/data"
+        paths = [f"{data}/{folder}" + (f"/{MONTH}={month}" if month else "")
+                 for month in months for folder in manifest["folders"][month]]
+        if not paths:
+            return self.spark.createDataFrame([], T.StructType(fields))
+        return self.spark.read.schema(T.StructType(fields)).option("basePath", data).parquet(*paths)
+
+    # ---- writing -------------------------------------------------------------------------
+
+    def _bucket(self, key: F.Column, buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def _write(self, df: DataFrame, number: int, buckets: int) -> tuple[str, list[str]]:
+        """Write ``df`` to a new folder; returns its name and the months it has rows of."""
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        writer_partitions = []
+        parts = []
         if self.month_column:
-            out = out.withColumn(MONTH, month_of(self.month_column))
-            writer_partitions = [MONTH]
+            out, parts = out.withColumn(MONTH, month_of(self.month_column)), [MONTH]
+        if buckets:
+            out, parts = out.withColumn(BUCKET, self._bucket(F.col(self.sort_by[0]), buckets)), [*parts, BUCKET]
+            # one task per folder, except that large ones are split and small ones put together
+            out = out.hint("rebalance", *parts)
+        elif self.sort_by:
+            out = out.repartition(*self.sort_by)
         if self.sort_by:
-            # Hash-spread on the whole key (a hot symbol spans many files), sorted inside each
-            # file so Parquet row-group statistics let a symbol filter skip most row groups.
-            # Range partitioning would cluster better but re-runs the whole input to sample it.
-            out = out.repartition(*self.sort_by).sortWithinPartitions(*writer_partitions, *self.sort_by)
-        out.write.mode(mode).partitionBy(*writer_partitions).parquet(path)
+            out = out.sortWithinPartitions(*parts, *self.sort_by)
+        folder = f"_version={number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        out.write.partitionBy(*parts).parquet(f"{self.path}/data/{folder}")
+        names = self._names(f"{self.path}/data/{folder}")
+        if self.month_column:
+            return folder, [name.split("=")[1] for name in names if name.startswith(MONTH)]
+        return folder, [ALL] if any(name != "_SUCCESS" for name in names) else []
 
     def append(self, df: DataFrame) -> DataFrame:
-        """Add rows to the current snapshot (creating the first one) and return the table."""
-        snaps = self.snapshots()
-        self._write(df, self._snapshot_path(snaps[-1] if snaps else 1), "append")
-        return self.read()
-
-    def overwrite_months(self, df: DataFrame) -> DataFrame:
-        """Replace, in the current snapshot, only the month folders that ``df`` has rows for.
-
-        ``df`` must not be computed from those folders lazily (checkpoint it first). A single
-        writer is assumed; readers of other months are never affected.
-        """
-        if not self.month_column:
-            raise ValueError("only month-partitioned tables can overwrite months")
-        snaps = self.snapshots()
-        if not snaps:
-            return self.append(df)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .withColumn(MONTH, month_of(self.month_column))
-        if self.sort_by:
-            out = out.repartition(*self.sort_by).sortWithinPartitions(MONTH, *self.sort_by)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH)
-         .parquet(self._snapshot_path(snaps[-1])))
+        """Add rows and return the table."""
+        number, manifest = self.manifest()
+        folder, months = self._write(df, number, manifest["buckets"])
+        for month in months:
+            manifest["folders"].setdefault(month, []).append(folder)
+        self._commit(number, manifest)
+        crowded = [month for month in months if len(manifest["folders"][month]) > MAX_FOLDERS]
+        return self.replace_months(self._read(manifest, crowded)) if crowded else self.read()
+
+    def replace_months(self, df: DataFrame) -> DataFrame:
+        """Replace the months that ``df`` has rows of (which may be computed from them), and return the table."""
+        number, manifest = self.manifest()
+        folder, months = self._write(df, number, manifest["buckets"])
+        manifest["folders"].update({month: [folder] for month in months})
+        self._commit(number, manifest)
         return self.read()
 
     def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next snapshot and return it; the previous snapshot stays readable meanwhile."""
-        snaps = self.snapshots()
-        self._write(df, self._snapshot_path((snaps[-1] if snaps else 0) + 1), "errorifexists")
+        """Replace all rows by ``df`` (which may be computed from them), and return the table."""
+        number, manifest = self.manifest()
+        folder, months = self._write(df, number, manifest["buckets"])
+        self._commit(number, {**manifest, "folders": {month: [folder] for month in months}})
         return self.read()
 
 
@@ -150,14 +206,20 @@ def new_keys_by_month(table: Table, incoming: DataFrame, keys: Sequence[str]) ->
     return tagged.join(marker, on, "left").where(F.col("_exists").isNull()).drop("_exists", MONTH)
 
 
+def absent_keys(table: Table, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows whose key the table lacks; an empty table isn't compared at all."""
+    if not table.months():
+        return incoming
+    return new_keys_by_month(table, incoming, keys) if table.month_column else new_keys(table.read(), incoming, keys)
+
+
 def insert_if_absent(table: Table, incoming: DataFrame, keys: Sequence[str],
                      arrival: Sequence[str] | None = None) -> DataFrame:
     """Insert keys absent from the table; the first write of a key wins, also within the batch."""
     batch = first_per_key(incoming, keys, arrival) if arrival else incoming
     shaped = batch.select(*[F.col(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name)
                             for f in table.schema.fields])
-    fresh = new_keys_by_month(table, shaped, keys) if table.month_column else new_keys(table.read(), shaped, keys)
-    return table.append(fresh)
+    return table.append(absent_keys(table, shaped, keys))
 
 
 def merge_columns(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]
@@ -184,16 +246,9 @@ def merge_columns(existing: DataFrame, incoming: DataFrame, keys: Sequence[str],
 
 
 def upsert_columns(table: Table, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
-    """Merge ``incoming`` into the table (see ``merge_columns``).
-
-    A month-partitioned table rewrites only the months the batch touches: their stored rows
-    are merged with the batch, the result is checkpointed (so it no longer reads the folders
-    it replaces) and written over those month folders. Other tables get a new snapshot.
-    """
+    """Merge ``incoming`` into the table (see ``merge_columns``); only months that it touches are rewritten."""
     if not table.month_column:
         return table.replace(merge_columns(table.read(), incoming, keys, update))
     months = incoming.select(month_of(table.month_column).alias(MONTH)).distinct()
     touched = table.read_with_month().join(F.broadcast(months), MONTH, "left_semi").drop(MONTH)
-    merged = merge_columns(touched, incoming, keys, update)
-    from marketframe.session import materialize
-    return table.overwrite_months(materialize(merged))
+    return table.replace_months(merge_columns(touched, incoming, keys, update))

@@ -84,14 +84,14 @@ def live(pt: pd.DataFrame) -> dict:
             continue
         df = df.dropna(subset=REQUIRED_FEATURES)
         used = REQUIRED_FEATURES + [f for f in OPTIONAL_FEATURES if not df[f].isna().all()]
-        if df[used].isna().any().any():
-            out[symbol] = dict(status="null_feature")
-            continue
         y = df["price"].shift(-1).dropna().to_numpy()
         x = df[used].iloc[:-1].to_numpy(dtype=float)
         if len(x) < 2:
             out[symbol] = dict(status="too_few_rows")
             continue
+        if df[used].isna().any().any():
+            out[symbol] = dict(status="null_feature")
+            continue
         n = len(x)
         n_test = math.ceil(0.2 * n)
         xt, yt, xs, ys = x[:n - n_test], y[:n - n_test], x[n - n_test:], y[n - n_test:]

@@ -14,7 +14,7 @@ def synthetic_price_table(seed=7):
     """A small 28-column price table of random walks with the dependencies real indicators have."""
     rng = np.random.default_rng(seed)
     frames = []
-    for symbol, n in (("alpha", 80), ("beta", 10), ("gamma", 45)):
+    for symbol, n in (("alpha", 80), ("beta", 10), ("delta", 5), ("gamma", 45)):
         price = 50 + np.cumsum(rng.normal(0, 1, n))
         f = pd.DataFrame({"symbol": symbol, "ts": [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(n)]})
         f["price"] = price
@@ -29,6 +29,8 @@ def synthetic_price_table(seed=7):
             f[level] = price.min() + (price.max() - price.min()) * r
         f["fear_greed_7d"] = 40.0
         f.loc[:2, "rsi"] = np.nan  # warm-up rows lack a required feature
+        if symbol == "delta":  # two usable rows, one of them with a gap: too few comes first
+            f.loc[3, "sma_30"] = np.nan
         if symbol == "gamma":
             f.loc[10:12, "sma_30"] = np.nan  # an optional feature with gaps
             f.loc[20, "volume_avg_30d"] = np.nan

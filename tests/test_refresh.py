@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.operators import indicators
-from marketframe.plans import refresh
+from marketframe.plans import forecast_run, refresh
 
 UTC = dt.timezone.utc
+T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def test_macd_is_exact_on_first_rows_and_flat_series(spark):
@@ -30,7 +31,7 @@ def test_refresh_runs_again_on_its_own_store(spark, sf_small, tmp_path):
     for name, table in source.items():
         table = table.where(F.col("symbol").isin(few)) if name in ("price_points", "chart_payloads", "assets") else table
         table.write.parquet(str(whole / f"{name}.parquet"))
-        early = table.where("fetched_at < '2025-06-01'") if "fetched_at" in table.columns else table
+        early = table.where("fetched_at BETWEEN '2025-02-01' AND '2025-06-01'") if "fetched_at" in table.columns else table
         early.write.parquet(str(first / f"{name}.parquet"))
     store, now = str(tmp_path / "store"), dt.datetime(2026, 1, 1, tzinfo=UTC)
     counts = []
@@ -39,8 +40,40 @@ def test_refresh_runs_again_on_its_own_store(spark, sf_small, tmp_path):
         prices = refresh.tables.Table(spark, f"{store}/prices", schemas.PRICE_TABLE, month_column="ts").read()
         counts.append((prices.count(), prices.select("symbol", "ts").distinct().count()))
     assert counts[0][0] < counts[1][0] == counts[2][0]
+    # payloads fetched before the first run's, but landed after it, are read too
+    charts = refresh.chart_points(spark.read.parquet(str(whole / "chart_payloads.parquet"))).select("symbol", "ts").distinct()
+    assert charts.join(prices, ["symbol", "ts"], "left_anti").count() == 0
     assert all(rows == keys for rows, keys in counts)
     assert log.where("job LIKE '%@refresh' AND status = 1").count() == 21
     with pytest.raises(Exception):
         refresh.hourly_refresh(spark, str(tmp_path / "missing"), store, now, now + dt.timedelta(hours=3))
-    assert [r["job"] for r in log.sparkSession.read.parquet(f"{store}/forecast/job_log/*").where("status = 0 AND job LIKE '%@refresh'").collect()] == ["ingest@refresh"]
+    log = forecast_run.stores_under(spark, f"{store}/forecast").job_log.read()
+    assert [r["job"] for r in log.where("status = 0 AND job LIKE '%@refresh'").collect()] == ["ingest@refresh"]
+
+
+def _points(*rows):
+    return [("coin", T0 + dt.timedelta(days=day), price, 1.0, T0 + dt.timedelta(days=landed)) for day, price, landed in rows]
+
+
+def test_ledger_finds_late_landings_and_forgets_unfinished_runs(spark, tmp_path):
+    schema = "payload_id long, fetched_at timestamp"
+    early, late = [(2, T0 + dt.timedelta(days=40))], [(1, T0), (2, T0 + dt.timedelta(days=40)), (3, None)]
+    ledger = refresh.Ledger(spark, str(tmp_path / "ledger"))
+    new = ledger.new_payloads("charts", spark.createDataFrame(early, schema), "payload_id")
+    assert [r["id"] for r in new.collect()] == [2]
+    # the run broke off before it marked them: they are new again
+    new = ledger.new_payloads("charts", spark.createDataFrame(early, schema), "payload_id")
+    assert [r["id"] for r in new.collect()] == [2]
+    ledger.store_payloads(new)
+    landed = spark.createDataFrame(late, schema)  # payload 1 was fetched first, but lands only now
+    assert sorted(r["id"] for r in ledger.new_payloads("charts", landed, "payload_id").collect()) == [1, 3]
+    assert ledger.new_payloads("quotes", landed, "payload_id").count() == 3
+
+    columns = "symbol string, ts timestamp, price double, volume double, fetched_at timestamp"
+    first = spark.createDataFrame(_points((1, 5.0, 9), (2, 6.0, 9)), columns)
+    ledger.store_series(ledger.changed_series(first))
+    assert ledger.changed_series(first.orderBy("price")).count() == 0
+    more = first.unionByName(spark.createDataFrame(_points((0, 4.0, 1)), columns))
+    assert [r["symbol"] for r in ledger.changed_series(more).collect()] == ["coin"]
+    ledger.store_series(ledger.changed_series(more))
+    assert ledger.changed_series(more).count() == 0 and ledger.series.read().count() == 1

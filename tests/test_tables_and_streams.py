@@ -1,9 +1,11 @@
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.plans import refresh, tables
@@ -159,3 +161,59 @@ def test_month_partitioned_upsert_rewrites_only_touched_months(spark):
     rows = {(r["symbol"], r["ts"].month): (r["price"], r["rsi"], r["sma_7"]) for r in out.collect()}
     assert rows == {("a", 1): (1.0, 10.0, 1.0), ("a", 2): (2.0, 20.0, 7.0), ("b", 2): (3.0, 5.0, 6.0)}
     assert sorted(f for f in store.read().inputFiles() if "_month=2024-01" in f) == jan_files
+
+
+def _series(spark, rows):
+    return spark.createDataFrame([(symbol, T0 + dt.timedelta(days=day), price, None) for symbol, day, price in rows], schemas.SERIES_TABLE)
+
+
+def test_open_reader_and_failed_write_see_whole_versions(spark):
+    store = tables.Table(spark, scratch_path(spark, "t_versions"), schemas.SERIES_TABLE, sort_by=["symbol", "ts"], month_column="ts", buckets=4)
+    store.append(_series(spark, [("a", 0, 1.0), ("a", 40, 2.0), ("b", 0, 3.0)]))
+    opened = store.read()
+    tables.upsert_columns(store, _series(spark, [("a", 0, 9.0)]), ["symbol", "ts"], ["price"])
+    assert sorted(r["price"] for r in opened.collect()) == [1.0, 2.0, 3.0]
+    assert sorted(r["price"] for r in store.read().collect()) == [2.0, 3.0, 9.0]
+    broken = _series(spark, [("a", 0, 7.0)]).withColumn("price", F.expr("raise_error('made up for the test')").cast("double"))
+    with pytest.raises(Exception):
+        store.replace_months(broken)
+    assert sorted(r["price"] for r in store.read().collect()) == [2.0, 3.0, 9.0]
+
+
+def test_second_of_two_writers_is_refused(spark):
+    store = tables.Table(spark, scratch_path(spark, "t_writers"), schemas.SERIES_TABLE, sort_by=["symbol", "ts"])
+    number, manifest = store.manifest()
+    store.append(_series(spark, [("a", 0, 1.0)]))
+    with pytest.raises(RuntimeError):
+        store._commit(number, manifest)
+    assert store.read().count() == 1
+
+
+def test_one_symbol_is_read_from_its_own_bucket(spark):
+    store = tables.Table(spark, scratch_path(spark, "t_buckets"), schemas.SERIES_TABLE, sort_by=["symbol", "ts"], buckets=8)
+    assert store.read_key("s1").count() == 0
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        hot = spark.range(200_000).select(F.lit("hot").alias("symbol"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
+                                          F.rand(1).alias("price"), F.lit(None).cast("double").alias("volume"))
+        store.append(hot.unionByName(_series(spark, [(f"s{i}", day, 1.0) for i in range(40) for day in range(5)])))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert store.read_key("s1").count() == 5 and store.read_key("hot").count() == 200_000
+    opened = lambda key: {r[0] for r in store.read_key(key).select(F.input_file_name()).distinct().collect()}
+    assert len(opened("s1")) == 1 and len(opened("hot")) > 1
+    plan = store.read_key("s1")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket", plan)
+
+
+def test_crowded_months_are_rewritten_as_one_folder(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    store = tables.Table(spark, scratch_path(spark, "t_crowded"), schemas.SERIES_TABLE, sort_by=["symbol", "ts"], month_column="ts")
+    for i in range(3):
+        store.append(_series(spark, [("a", i, float(i)), *([("a", 40, 9.0)] if not i else [])]))
+    assert {month: len(folders) for month, folders in store.manifest()[1]["folders"].items()} == {"2024-01": 1, "2024-02": 1}
+    assert sorted(r["price"] for r in store.read().collect()) == [0.0, 1.0, 2.0, 9.0]

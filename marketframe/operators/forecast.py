@@ -1,10 +1,10 @@
 """Per-asset next-price regression: labelled rows, validation splits, ridge fits, scores and metrics.
 
 All assets and all splits (the holdout split and five expanding folds) are fitted in
-one job. Rows are never grouped into one task per asset: every statistic a model needs
-(medians, means, deviations, the Gram matrix Z'Z and Z'y) is an aggregate grouped by
-(symbol, split) with partial aggregation, so a hot asset spreads over all tasks. Only
-the final 26 x 26 solve of each model runs in Python, one small row per model.
+one job. Rows are never grouped into one task per asset: correlations and models come from
+summaries of the segments that the splits cut a series into (see ``segments``), and medians
+and scores join rows by part of a series, so a hot asset spreads over all tasks. Only the
+summaries of an asset meet in one task, where each model is a 26 x 26 solve.
 
 Features are carried as a 26-wide array in the fixed model order, with a per-model
 mask of the features in use, so every asset can keep a different subset.
@@ -14,26 +14,26 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.columns import decision
-from marketframe.operators import layout
+from marketframe.operators import layout, segments
+from marketframe.operators.segments import HOLDOUT, N_FOLDS, SPLITS
 from marketframe.session import materialize
 from marketframe.schemas import MODEL_FEATURES, OPTIONAL_FEATURES, REQUIRED_FEATURES
 
 K = len(MODEL_FEATURES)
 MIN_LABELLED_ROWS = 10
-N_FOLDS = 5
 RIDGE_ALPHA = 1.0
 CORRELATION_LIMIT = 0.9
 # Relative rank error of the approximate quantile sketch that bounds the exact-median search.
 MEDIAN_SKETCH_ACCURACY = 1_000
-HOLDOUT = -1
 
 
 def _all_present(cols) -> Column:
@@ -92,84 +92,22 @@ def series_min_rows(rows: DataFrame) -> DataFrame:
 
 # ---- correlations and pruning -------------------------------------------------------------
 
-def feature_pairs() -> list[tuple[str, str]]:
-    return [(a, b) for i, a in enumerate(MODEL_FEATURES) for b in MODEL_FEATURES[i + 1:]]
-
-
-_PAIR_MOMENTS = T.StructType(
-    [T.StructField("symbol", T.StringType()), T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())]
-    + [T.StructField(c, T.DoubleType()) for c in ("n", "mean_a", "mean_b", "m2_a", "m2_b", "c_ab",
-                                                    "min_a", "max_a", "min_b", "max_b")])
-
-
-def _pair_moment_batches(batches):
-    """Per Arrow batch and symbol: co-moments of every feature pair over rows where both exist.
-
-    Values are shifted by the batch's column means first, so the sums do not cancel.
-    """
-    ia, ib = np.triu_indices(K, 1)
-    for pdf in batches:
-        for symbol, g in pdf.groupby("symbol", sort=False):
-            x = g[MODEL_FEATURES].to_numpy(dtype=float)
-            present = ~np.isnan(x)
-            counts = present.sum(axis=0)
-            shift = np.where(counts > 0, np.nansum(x, axis=0) / np.maximum(counts, 1), 0.0)
-            d = np.where(present, x - shift, 0.0)
-            m = present.astype(float)
-            n = m.T @ m
-            sa = d.T @ m
-            saa = (d * d).T @ m
-            sab = d.T @ d
-            lo = np.empty((K, K))
-            hi = np.empty((K, K))
-            for j in range(K):
-                both = present & present[:, j:j + 1]
-                lo[:, j] = np.where(both, x, np.inf).min(axis=0)
-                hi[:, j] = np.where(both, x, -np.inf).max(axis=0)
-            nn = n[ia, ib]
-            keep = nn > 0
-            nk = np.where(keep, nn, 1.0)
-            s_a, s_b = sa[ia, ib], sa[ib, ia]
-            out = pd.DataFrame({
-                "symbol": symbol, "a": ia.astype("int32"), "b": ib.astype("int32"), "n": nn,
-                "mean_a": shift[ia] + s_a / nk, "mean_b": shift[ib] + s_b / nk,
-                "m2_a": saa[ia, ib] - s_a * s_a / nk, "m2_b": saa[ib, ia] - s_b * s_b / nk,
-                "c_ab": sab[ia, ib] - s_a * s_b / nk,
-                "min_a": lo[ia, ib], "max_a": hi[ia, ib], "min_b": lo[ib, ia], "max_b": hi[ib, ia],
-            })
-            yield out[keep]
-
-
-def feature_correlations(rows: DataFrame) -> DataFrame:
+def feature_correlations(rows: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """|Pearson r| of every ordered feature pair per symbol over rows where both exist.
 
-    Partial co-moments come from Arrow batches (numpy matrix products, no shuffle before
-    them) and are merged per (symbol, pair) with the parallel co-moment formula, so no
-    symbol is held in one task. NULL when fewer than two rows qualify or either feature
-    is constant over them (minimum equals maximum).
+    NULL when fewer than two rows qualify or either feature is constant over them (minimum equals maximum). ``sums`` are
+    the segment sums of ``rows``, if known already.
     """
-    partial = materialize(rows.select("symbol", *MODEL_FEATURES).mapInPandas(_pair_moment_batches, _PAIR_MOMENTS))
-    key = ["symbol", "a", "b"]
-    totals = partial.groupBy(*key).agg(
-        F.sum("n").alias("tot_n"), (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("tot_mean_a"),
-        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("tot_mean_b"))
-    da, db = F.col("mean_a") - F.col("tot_mean_a"), F.col("mean_b") - F.col("tot_mean_b")
-    merged = partial.join(totals, key).groupBy(*key).agg(
-        F.first("tot_n").alias("tot_n"),
-        F.sum(F.col("m2_a") + F.col("n") * da * da).alias("tot_m2_a"),
-        F.sum(F.col("m2_b") + F.col("n") * db * db).alias("tot_m2_b"),
-        F.sum(F.col("c_ab") + F.col("n") * da * db).alias("tot_c"),
-        (F.min("min_a") < F.max("max_a")).alias("vary_a"), (F.min("min_b") < F.max("max_b")).alias("vary_b"))
-    defined = (F.col("tot_n") >= 2) & F.col("vary_a") & F.col("vary_b")
-    r = F.when(defined, F.abs(F.try_divide(F.col("tot_c"), F.sqrt(F.col("tot_m2_a") * F.col("tot_m2_b")))))
-    names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
-    pairs = rows.select("symbol").distinct().select(
-        "symbol", F.explode(F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"))
-                                      for i in range(K) for j in range(i + 1, K)])).alias("_p")
-    ).select("symbol", "_p.a", "_p.b")
-    return (pairs.join(merged.select(*key, r.alias("abs_corr")), key, "left")
-            .select("symbol", names[F.col("a")].alias("feature_a"), names[F.col("b")].alias("feature_b"),
-                    "abs_corr"))
+    first, second = np.triu_indices(K, 1)
+    names = pa.array(MODEL_FEATURES)
+
+    def correlate(key, summaries):
+        found = segments.correlations(segments.Sums(summaries))[first, second]
+        return pa.table({"symbol": pa.array([key[0].as_py()] * len(first), pa.string()), "feature_a": names.take(pa.array(first)),
+                         "feature_b": names.take(pa.array(second)), "abs_corr": pa.array(found, from_pandas=True)})
+
+    return (segments.segment_sums(rows) if sums is None else sums).groupBy("symbol").applyInArrow(
+        correlate, "symbol string, feature_a string, feature_b string, abs_corr double")
 
 
 def prune_correlated_features(correlations: DataFrame, limit: float = CORRELATION_LIMIT) -> DataFrame:
@@ -188,38 +126,32 @@ def labelled(rows: DataFrame) -> DataFrame:
             .where(F.col("n") >= MIN_LABELLED_ROWS))
 
 
-def _holdout_role() -> Column:
-    n_test = F.floor((F.col("n") + 4) / 5)
-    return F.when(F.col("row_num") > F.col("n") - n_test, F.lit("test")).otherwise(F.lit("train"))
+def _role(split: int) -> Column:
+    """'train' or 'test' for rows of the split: the holdout tests on all rows after the training ones, a fold on a sixth."""
+    end = segments.train_end(split, F.col("n"))
+    tested = F.lit(True) if split == HOLDOUT else F.col("row_num") <= end + F.floor(F.col("n") / 6)
+    return F.when(F.col("row_num") <= end, F.lit("train")).when(tested, F.lit("test"))
 
 
 def holdout_split(rows: DataFrame) -> DataFrame:
     """Last ceil(n / 5) labelled rows of each asset are the test set; nothing is shuffled."""
-    return labelled(rows).select("symbol", "ts", "row_num", _holdout_role().alias("split"))
-
-
-def _fold_role(k: int) -> Column:
-    t = F.floor(F.col("n") / 6)
-    train_end = F.col("n") - (N_FOLDS - k) * t
-    return (F.when(F.col("row_num") <= train_end, F.lit("train"))
-            .when(F.col("row_num") <= train_end + t, F.lit("test")))
+    return labelled(rows).select("symbol", "ts", "row_num", _role(HOLDOUT).alias("split"))
 
 
 def expanding_folds(rows: DataFrame) -> DataFrame:
     """Five expanding folds: fold k trains on rows 1..n-(5-k)t and tests on the next t, t = n // 6."""
-    entries = F.array(*[F.struct(F.lit(k).alias("fold"), _fold_role(k).alias("role")) for k in range(N_FOLDS)])
+    entries = F.array(*[F.struct(F.lit(k).alias("fold"), _role(k).alias("role")) for k in range(N_FOLDS)])
     member = labelled(rows).select("symbol", "ts", "row_num",
                                    F.explode(F.filter(entries, lambda e: e["role"].isNotNull())).alias("_m"))
     return member.select("symbol", F.col("_m.fold").alias("fold"), "ts", "row_num", F.col("_m.role").alias("role"))
 
 
-def memberships(rows: DataFrame) -> DataFrame:
+def memberships(rows: DataFrame, splits: Sequence[int] = SPLITS) -> DataFrame:
     """Every labelled row once per split it belongs to: split -1 is the holdout, 0..4 the folds.
 
     The explode runs inside the scan stage, so it multiplies work, not shuffled data.
     """
-    entries = F.array(F.struct(F.lit(HOLDOUT).alias("split"), _holdout_role().alias("role")),
-                      *[F.struct(F.lit(k).alias("split"), _fold_role(k).alias("role")) for k in range(N_FOLDS)])
+    entries = F.array(*[F.struct(F.lit(k).alias("split"), _role(k).alias("role")) for k in splits])
     return (labelled(rows)
             .select("symbol", "ts", "row_num", "price", "target", _x().alias("x"),
                     F.explode(F.filter(entries, lambda e: e["role"].isNotNull())).alias("_m"))
@@ -237,6 +169,7 @@ def exact_medians(values: DataFrame, groups: list[str], accuracy: int = MEDIAN_S
     each row then adds to per-feature counts of values below its bracket (a plain
     aggregate) and emits only the values inside a bracket. Equal values are counted first,
     so ranking sees each value once; where both ends of a bracket agree, that is the median.
+    With a column ``row_num``, the brackets are joined by part of a series, so that a hot one spreads over tasks.
     Groups whose bracket misses a middle rank (the sketch's error bound makes this
     exceptional) are recomputed exactly on their own.
     """
@@ -245,11 +178,12 @@ def exact_medians(values: DataFrame, groups: list[str], accuracy: int = MEDIAN_S
     bounds = values.groupBy(*groups).agg(
         *[F.percentile_approx(F.col("x")[i], F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias(f"_q{i}")
           for i in range(K)],
-        *[F.count(F.col("x")[i]).alias(f"_m{i}") for i in range(K)])
-    bounds = materialize(bounds.select(*groups, F.array(*[F.col(f"_q{i}")[0] for i in range(K)]).alias("lo"),
+        *[F.count(F.col("x")[i]).alias(f"_m{i}") for i in range(K)],
+        (F.max("row_num") if "row_num" in values.columns else F.lit(0)).alias("n_rows"))
+    bounds = materialize(bounds.select(*groups, "n_rows", F.array(*[F.col(f"_q{i}")[0] for i in range(K)]).alias("lo"),
                                        F.array(*[F.col(f"_q{i}")[1] for i in range(K)]).alias("hi"),
                                        F.array(*[F.col(f"_m{i}") for i in range(K)]).alias("m")))
-    rows = values.join(bounds, groups)
+    rows = layout.join_series(values, bounds, groups) if "row_num" in values.columns else values.join(bounds, groups)
     below = rows.groupBy(*groups).agg(*[F.count_if(F.col("x")[i] < F.col("lo")[i]).alias(f"_b{i}")
                                         for i in range(K)])
     counts = (below.join(bounds, groups)
@@ -305,38 +239,50 @@ def _wide(long: DataFrame, groups: list[str], value: str, out: str) -> DataFrame
             .select(*groups, F.transform(F.sequence(F.lit(0), F.lit(K - 1)), lambda i: F.col("_m")[i]).alias(out)))
 
 
-def preprocessing(members: DataFrame, kept: DataFrame, exact: bool = True) -> DataFrame:
-    """Per (symbol, split): medians, the mask of features in use, means and scales, all 26 wide.
-
-    A feature is used when pruning keeps it and it has a training value; gaps are filled
-    with the training median, then centred by the training mean and divided by the
-    population deviation, or by 1 when the filled column is constant.
+def _asset_medians(splits: Sequence[int]):
+    """Medians of one asset's training rows, for the holdout and, if values are missing, for each fold."""
+    def medians(key, rows):
+        x = np.column_stack([rows.column(f).fill_null(np.nan).to_numpy() for f in MODEL_FEATURES])
+        row_num, ends = rows.column("row_num").to_numpy(), rows.column("ends")[0].as_py()
+        gaps = np.isnan(x)
+        found = []
+        for split, end in zip(splits, ends):
+            if split == HOLDOUT or (gaps.any(0) & ~gaps.all(0)).any():
+                train = row_num <= end
+                values = np.median(x[train], axis=0)
+                for i in np.flatnonzero(gaps[train].any(0)):
+                    known = x[train & ~gaps[:, i], i]
+                    values[i] = np.median(known) if len(known) else np.nan
+                found.append((split, values))
+        return pa.table({"symbol": pa.array([key[0].as_py()] * len(found), pa.string()), "split": pa.array([k for k, _ in found], pa.int32()),
+                         "medians": pa.array([pa.array(v, from_pandas=True).to_pylist() for _, v in found], pa.list_(pa.float64()))})
+    return medians
+
+
+def _train_medians(rows: DataFrame, sums: DataFrame, splits: Sequence[int], exact: bool) -> DataFrame:
+    """(symbol, split, medians) over training rows: for the holdout always, for folds where gaps need filling.
+
+    Assets of one block of rows are sorted whole, each in its group. Longer ones, and all if approximate, go by sketches.
     """
-    groups = ["symbol", "split"]
-    train = members.where(F.col("role") == "train")
-    # Required features are never missing in model rows, so a median only fills optional
-    # ones; fold models need those alone, the holdout model (whose medians are reported) all.
-    optional = F.array(*[F.lit(f in OPTIONAL_FEATURES) for f in MODEL_FEATURES])
-    wanted = F.transform(F.col("x"), lambda v, i: F.when((F.col("split") == HOLDOUT) | optional[i], v))
-    values = train.select(*groups, wanted.alias("x"))
-    medians_long = (exact_medians if exact else approx_medians)(values, groups)
-    medians = _wide(medians_long, groups, "median", "medians")
-    present = train.groupBy(*groups).agg(F.array(*[F.count(F.col("x")[i]) for i in range(K)]).alias("_present"))
-    model = materialize(present.join(medians, groups, "left").join(_mask_of(kept), "symbol").select(
-        *groups, F.coalesce("medians", F.array_repeat(F.lit(None).cast("double"), K)).alias("medians"),
-        F.zip_with("keep", "_present", lambda k, n: k & (n > 0)).alias("used")))
-    filled = train.join(model, groups).withColumn(
-        "f", F.zip_with("x", "medians", lambda x, m: F.coalesce(x, m)))
-    stats = filled.groupBy(*groups).agg(*[
-        F.struct(F.avg(F.col("f")[i]).alias("mean"), F.stddev_pop(F.col("f")[i]).alias("sd"),
-                 (F.min(F.col("f")[i]) == F.max(F.col("f")[i])).alias("flat")).alias(f"_s{i}")
-        for i in range(K)])
-    stats = stats.select(
-        *groups,
-        F.array(*[F.col(f"_s{i}.mean") for i in range(K)]).alias("means"),
-        F.array(*[F.when(F.col(f"_s{i}.flat"), F.lit(1.0)).otherwise(F.col(f"_s{i}.sd")) for i in range(K)])
-        .alias("scales"))
-    return materialize(model.join(stats, groups))
+    groups, size = ["symbol", "split"], layout.ROWS_PER_BLOCK
+    schema = "symbol string, split int, medians array<double>"
+    if not exact:
+        train = memberships(rows, splits).where(F.col("role") == "train")
+        return _wide(approx_medians(train.select(*groups, "x"), groups), groups, "median", "medians")
+    # the newest row counts too: a gap there is filled as well
+    ends = F.array(*[segments.train_end(k, F.col("n_rows") - 1).cast("long") for k in splits])
+    short = rows.where((F.col("n_rows") > MIN_LABELLED_ROWS) & (F.col("n_rows") < size))
+    found = (short.select("symbol", "row_num", ends.alias("ends"), *MODEL_FEATURES).groupBy("symbol")
+             .applyInArrow(_asset_medians(splits), schema))
+    long = sums.where(F.col("n_rows") >= size)
+    if long.isEmpty():
+        return found
+    features = F.lit((1 << K) - 1)
+    gaps = F.bit_or("missing").bitwiseAND(F.bitwise_not(F.bit_and("missing"))).bitwiseAND(features) != 0
+    wanted = long.groupBy("symbol").agg(gaps.alias("_gaps"), F.max("n_rows").alias("n_rows"))
+    members = layout.join_series(memberships(rows.where(F.col("n_rows") >= size), splits), wanted)
+    train = members.where((F.col("role") == "train") & (F.col("_gaps") | (F.col("split") == HOLDOUT)))
+    return found.unionByName(_wide(exact_medians(train.select(*groups, "row_num", "x"), groups), groups, "median", "medians"))
 
 
 def _z(x: Column, pre_medians: Column, means: Column, scales: Column, used: Column) -> Column:
@@ -346,67 +292,39 @@ def _z(x: Column, pre_medians: Column, means: Column, scales: Column, used: Colu
     return F.zip_with(scaled, used, lambda v, u: F.when(u, v).otherwise(F.lit(0.0)))
 
 
-def _gram(df: DataFrame, groups: list[str]) -> DataFrame:
-    """Z'Z, Z'y, sum(z), sum(y) and the row count per (symbol, split) as one flattened summary.
+_MODEL = ("symbol string, split int, n_rows long, medians array<double>, used array<boolean>, means array<double>, "
+          "scales array<double>, coefficients array<double>, intercept double")
 
-    A single aggregate of plain sums: each task pre-aggregates its rows (map-side partial
-    aggregation), so only one small row per model and task is shuffled, however many rows
-    a hot asset has.
+
+def fit_models(rows: DataFrame, kept: DataFrame, splits: Sequence[int] = SPLITS, alpha: float = RIDGE_ALPHA, exact: bool = True,
+               sums: DataFrame | None = None) -> DataFrame:
+    """One ridge model per (symbol, split): preprocessing arrays, coefficients and intercept (26 wide).
+
+    A feature is used when pruning keeps it and it has a training value; gaps are filled with the training median, then
+    centred by the training mean and divided by the population deviation, or by 1 when the filled column is constant.
+    Medians are NULL for folds without a gap to fill. ``sums`` are the segment sums of ``rows``, if known already.
     """
-    zi = [F.col("z")[i] for i in range(K)]
-    y = F.col("target")
-    gram = [F.sum(zi[i] * zi[j]).alias(f"_g{i}_{j}") for i in range(K) for j in range(i, K)]
-    zy = [F.sum(zi[i] * y).alias(f"_c{i}") for i in range(K)]
-    sz = [F.sum(zi[i]).alias(f"_s{i}") for i in range(K)]
-    wide = df.groupBy(*groups).agg(*gram, *zy, *sz, F.sum(y).alias("_sy"), F.count(F.lit(1)).cast("double").alias("_n"))
-    full = [F.col(f"_g{min(i, j)}_{max(i, j)}") for i in range(K) for j in range(K)]
-    summary = F.array(*full, *[F.col(f"_c{i}") for i in range(K)], *[F.col(f"_s{i}") for i in range(K)],
-                      F.col("_sy"), F.col("_n"))
-    return wide.select(*groups, summary.alias("summary"))
-
-
-_SOLVED = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("split", T.IntegerType()),
-                        T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-                        T.StructField("intercept", T.DoubleType())])
-
-
-def _solve_ridge_batches(alpha: float):
-    def solve(batches):
-        for pdf in batches:
-            coefs, intercepts = [], []
-            for summary, used in zip(pdf["summary"], pdf["used"]):
-                summary = np.asarray(summary, dtype=float)
-                g = summary[:K * K].reshape(K, K)
-                zy, sum_z = summary[K * K:K * K + K], summary[K * K + K:K * K + 2 * K]
-                sum_y, n = summary[-2], summary[-1]
-                mask = np.asarray(used, dtype=bool)
-                n = float(n)
-                y_mean = float(sum_y) / n
-                # Centre Z and y exactly: Zc'Zc = Z'Z - s s'/n and Zc'yc = Z'y - mean(y) s, s = sum(z).
-                s = np.asarray(sum_z, dtype=float)
-                g = g - np.outer(s, s) / n
-                rhs = np.asarray(zy, dtype=float) - y_mean * s
-                b = np.zeros(K)
-                if mask.any():
-                    sub = g[np.ix_(mask, mask)] + alpha * np.eye(int(mask.sum()))
-                    b[mask] = np.linalg.solve(sub, rhs[mask])
-                coefs.append(b.tolist())
-                intercepts.append(y_mean)
-            yield pd.DataFrame({"symbol": pdf["symbol"], "split": pdf["split"], "coefficients": coefs,
-                                "intercept": intercepts})
-    return solve
-
-
-def fit_models(members: DataFrame, kept: DataFrame, alpha: float = RIDGE_ALPHA, exact: bool = True) -> DataFrame:
-    """One ridge model per (symbol, split): preprocessing arrays, coefficients and intercept (26 wide)."""
-    groups = ["symbol", "split"]
-    pre = preprocessing(members, kept, exact)
-    train = members.where(F.col("role") == "train").join(pre, groups)
-    z = train.withColumn("z", _z(F.col("x"), F.col("medians"), F.col("means"), F.col("scales"), F.col("used")))
-    gram = _gram(z, groups)
-    systems = gram.join(pre.select(*groups, "used"), groups)
-    solved = systems.mapInPandas(_solve_ridge_batches(alpha), _SOLVED)
-    return materialize(pre.join(solved, groups))
+    sums = segments.segment_sums(rows) if sums is None else sums
+    n = F.col("n_rows") - 1
+    each = F.array(*[F.struct(F.lit(k).alias("split"), segments.last_segment(k, n).alias("last")) for k in splits])
+    wanted = materialize(
+        sums.select("symbol", "n_rows").distinct().where(n >= MIN_LABELLED_ROWS)
+        .select("symbol", "n_rows", F.explode(each).alias("_s")).select("symbol", "n_rows", "_s.split", "_s.last")
+        .join(_mask_of(kept), "symbol").join(_train_medians(rows, sums, splits, exact), ["symbol", "split"], "left")
+        .withColumn("medians", F.coalesce("medians", F.array_repeat(F.lit(None).cast("double"), K))))
+
+    def fit(summaries, models):
+        own, found = segments.Sums(summaries) if len(models) else None, []
+        for model in models.to_pylist():
+            medians = np.array(model["medians"], dtype=float)
+            fitted = segments.fit_ridge(own, model["last"], np.array(model["keep"]), medians, alpha)
+            found.append({**model, **{name: np.asarray(value).tolist() for name, value in fitted.items()}})
+        return pa.Table.from_pylist(found, result).select(result.names)
+
+    result = pa.schema([("symbol", pa.string()), ("split", pa.int32()), ("n_rows", pa.int64()), ("medians", pa.list_(pa.float64())),
+                        ("used", pa.list_(pa.bool_())), *[(c, pa.list_(pa.float64())) for c in ("means", "scales", "coefficients")],
+                        ("intercept", pa.float64())])
+    return materialize(sums.groupBy("symbol").cogroup(wanted.groupBy("symbol")).applyInArrow(fit, _MODEL))
 
 
 def predicted_price() -> Column:
@@ -419,7 +337,7 @@ def predicted_price() -> Column:
 def score(members: DataFrame, models: DataFrame, role: str = "test") -> DataFrame:
     """Apply each (symbol, split) model to its rows of the given role."""
     groups = ["symbol", "split"]
-    rows = members.where(F.col("role") == role).join(models, groups)
+    rows = layout.join_series(members.where(F.col("role") == role), models, groups)
     return rows.withColumn("predicted", predicted_price())
 
 
@@ -461,9 +379,7 @@ def anchor_rows(rows: DataFrame, anchor: str = "newest") -> DataFrame:
 
 def forecast(rows: DataFrame, correlations_kept: DataFrame, exact: bool = True) -> DataFrame:
     """The batch forecast per asset: status, model size, forecast, decision and validation metrics."""
-    members = memberships(rows)
-    models = fit_models(members, correlations_kept, exact=exact)
-    return forecast_from_models(rows, correlations_kept, members, models)
+    return forecast_from_models(rows, correlations_kept, memberships(rows), fit_models(rows, correlations_kept, exact=exact))
 
 
 def forecast_from_models(rows: DataFrame, correlations_kept: DataFrame, members: DataFrame, models: DataFrame

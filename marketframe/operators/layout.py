@@ -111,3 +111,14 @@ def own_rows(df: DataFrame) -> DataFrame:
 def block_start(rows_per_block: int, halo_back: int) -> Column:
     """Row number of the first row (halo included) of each row's extended block."""
     return F.greatest(F.lit(1), F.col("_block") * F.lit(rows_per_block) - F.lit(halo_back) + 1)
+
+
+def join_series(rows: DataFrame, per_series: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Inner join of rows with a table that has one row per series, such as its model.
+
+    Joined by ``keys`` and by the part of the series that a row lies in, so the rows of a hot series go to many tasks.
+    ``rows`` needs ``row_num`` and ``per_series`` needs ``n_rows``, which is not returned.
+    """
+    parts = F.sequence(F.lit(0).cast("long"), F.floor(F.col("n_rows") / ROWS_PER_BLOCK))
+    return (rows.withColumn("_part", F.floor(F.col("row_num") / ROWS_PER_BLOCK))
+            .join(per_series.withColumn("_part", F.explode(parts)).drop("n_rows"), [*keys, "_part"]).drop("_part"))

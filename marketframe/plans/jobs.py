@@ -364,8 +364,7 @@ def expanding_folds_job(spark, data_dir):
 def _holdout_preprocessing(spark, data_dir, exact=True):
     from marketframe.operators import forecast
     rows = _model_rows(spark, data_dir)
-    members = forecast.memberships(rows).where(F.col("split") == forecast.HOLDOUT)
-    return forecast.preprocessing(members, _kept(rows), exact=exact)
+    return forecast.fit_models(rows, _kept(rows), [forecast.HOLDOUT], exact=exact)
 
 
 def _long(pre: DataFrame, *arrays: str) -> DataFrame:
@@ -392,8 +391,7 @@ def standardize_features_job(spark, data_dir):
 def _holdout_models(spark, data_dir):
     from marketframe.operators import forecast
     rows = _model_rows(spark, data_dir)
-    members = forecast.memberships(rows).where(F.col("split") == forecast.HOLDOUT)
-    return rows, members, forecast.fit_models(members, _kept(rows))
+    return rows, forecast.memberships(rows, [forecast.HOLDOUT]), forecast.fit_models(rows, _kept(rows), [forecast.HOLDOUT])
 
 
 def fit_ridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,9 +428,9 @@ def directional_accuracy_job(spark, data_dir):
 def cross_validate_job(spark, data_dir):
     from marketframe.operators import forecast
     rows = _model_rows(spark, data_dir)
-    members = forecast.memberships(rows).where(F.col("split") >= 0)
-    models = forecast.fit_models(members, _kept(rows))
-    return forecast.cross_validation(forecast.metrics(forecast.score(members, models)))
+    folds = range(forecast.N_FOLDS)
+    scored = forecast.score(forecast.memberships(rows, folds), forecast.fit_models(rows, _kept(rows), folds))
+    return forecast.cross_validation(forecast.metrics(scored))
 
 
 def _run_forecast(spark: SparkSession, data_dir: str, run_ts: dt.datetime, seed_log: bool = False):
@@ -492,8 +490,8 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketframe.operators import evaluation, forecast
     table = stored_price_table(spark, data_dir)
     rows = materialize(forecast.model_rows(table))
-    members = forecast.memberships(rows).where(F.col("split") == forecast.HOLDOUT)
-    return evaluation.compare_models(forecast.score(members, forecast.fit_models(members, _kept(rows))), table)
+    models = forecast.fit_models(rows, _kept(rows), [forecast.HOLDOUT])
+    return evaluation.compare_models(forecast.score(forecast.memberships(rows, [forecast.HOLDOUT]), models), table)
 
 
 def forecast_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.functions.columns import nan_to_null
-from marketframe.operators import forecast, live
+from marketframe.operators import forecast, layout, live
 from tests import forecast_brute_force as ref
 
 
@@ -47,8 +48,11 @@ def table(spark):
     return pdf, sdf
 
 
-def test_batch_forecast_matches_numpy(table):
+@pytest.mark.parametrize("rows_per_block", [layout.ROWS_PER_BLOCK, 20])
+def test_batch_forecast_matches_numpy(table, monkeypatch, rows_per_block):
+    """With 20 rows a block, assets of 45 and 80 rows are spread over tasks as very long ones are."""
     pdf, sdf = table
+    monkeypatch.setattr(layout, "ROWS_PER_BLOCK", rows_per_block)
     expected = ref.batch(pdf)
     rows = forecast.model_rows(sdf)
     kept = forecast.prune_correlated_features(forecast.feature_correlations(rows))
@@ -72,8 +76,7 @@ def test_ridge_arrays_match_numpy(table):
     expected = ref.batch(pdf)
     rows = forecast.model_rows(sdf)
     kept = forecast.prune_correlated_features(forecast.feature_correlations(rows))
-    members = forecast.memberships(rows).where("split = -1")
-    models = {r["symbol"]: r for r in forecast.used_arrays(forecast.fit_models(members, kept)).collect()}
+    models = {r["symbol"]: r for r in forecast.used_arrays(forecast.fit_models(rows, kept, [forecast.HOLDOUT])).collect()}
     for symbol, exp in expected.items():
         if exp["status"] != "ok":
             assert symbol not in models
@@ -95,3 +98,19 @@ def test_live_forecast_matches_lstsq(table):
         if exp["status"] == "ok":
             assert row["predicted_price"] == pytest.approx(round(exp["predicted"], 2), abs=0.011)
             assert row["model_mae"] == pytest.approx(round(exp["mae"], 2), abs=0.011)
+
+
+def test_scoring_spreads_one_asset_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_BLOCK", 50)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.range(1000).selectExpr("'hot' symbol", "CAST(id + 1 AS INT) row_num")
+        models = spark.createDataFrame([("hot", 1000, 2.5)], "symbol string, n_rows long, intercept double")
+        joined = layout.join_series(rows, models)
+        by_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
+    assert sum(r["count"] for r in by_task) == 1000 and len(by_task) > 2

@@ -90,10 +90,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("row_key").take(pa.array(text)), pa.array((start - offsets[text]).astype(np.int32)),
                                               pa.array(hash_ranges(data, start, start + length).view(np.int64))], ["row_key", "first", "passage"])
 
-    passages = stored(texts.join(edges, "row_key").select("row_key", "text", "anchors")
-                      .mapInArrow(rank, "row_key long, first int, passage long"))
-    twice = passages.groupBy("passage").agg(F.count("*").alias("times")).where("times > 1").select("passage")
-    single = passages.join(twice, "passage", "left_semi").select("row_key", "first", (F.col("first") + length).alias("last"))
+    passages = (texts.join(edges, "row_key").select("row_key", "text", "anchors")
+                .mapInArrow(rank, "row_key long, first int, passage long"))
+    # the starts are shuffled once, and counted where they meet
+    single = (passages.withColumn("times", F.count("*").over(Window.partitionBy("passage"))).where("times > 1")
+              .select("row_key", "first", (F.col("first") + length).alias("last")))
     return whole.unionByName(single)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.columns import decision, round_half_even
-from marketframe.operators import forecast
+from marketframe.operators import forecast, layout
 from marketframe.schemas import MODEL_FEATURES, OPTIONAL_FEATURES
 
 K = len(MODEL_FEATURES)
@@ -88,19 +88,22 @@ def live_status(price_table: DataFrame, rows: DataFrame) -> DataFrame:
               .when(F.coalesce(F.col("_kept"), F.lit(0)) - 1 < 2, F.lit("too_few_rows"))
               .when(F.coalesce(partly_null, F.lit(False)), F.lit("null_feature"))
               .otherwise(F.lit("ok")))
-    return missing.join(profile, "symbol", "left").select("symbol", status.alias("status"), used.alias("used"))
+    return missing.join(profile, "symbol", "left").select("symbol", status.alias("status"), used.alias("used"),
+                                                          F.col("_kept").alias("n_rows"))
 
 
-def _rows_with_role(rows: DataFrame, status: DataFrame) -> DataFrame:
-    ok = status.where(F.col("status") == "ok").select("symbol", "used")
+def _rows_with_role(rows: DataFrame) -> DataFrame:
+    """Model rows with their features as an array, gaps as 0, and their part in the fit.
+
+    An asset is fitted if its optional features are either complete or missing throughout. These then form columns of
+    zeros, which get coefficient 0, so no row needs to know which features its asset uses.
+    """
     n = F.col("n_rows") - 1
     n_test = F.floor((n + 4) / 5)
     role = (F.when(F.col("row_num") == F.col("n_rows"), F.lit("newest"))
             .when(F.col("row_num") <= n - n_test, F.lit("train")).otherwise(F.lit("test")))
-    x = F.zip_with(F.array(*[F.col(f) for f in MODEL_FEATURES]), F.col("used"),
-                   lambda v, u: F.when(u, v).otherwise(F.lit(0.0)))
-    return rows.join(ok, "symbol").select("symbol", "ts", "row_num", "price", "target", x.alias("x"),
-                                          role.alias("role"))
+    x = F.array(*[F.coalesce(f, F.lit(0.0)) for f in MODEL_FEATURES])
+    return rows.select("symbol", "ts", "row_num", "price", "target", x.alias("x"), role.alias("role"))
 
 
 def fit_ols(rows_with_role: DataFrame) -> DataFrame:
@@ -120,8 +123,9 @@ def evaluated(price_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each symbol's status, and per fitted symbol the test MAE, the forecast of its newest row and that row's price."""
     rows = forecast.model_rows(price_table)
     status = live_status(price_table, rows)
-    roles = _rows_with_role(rows, status)
-    scored = _predict(roles.where(F.col("role") != "train").join(fit_ols(roles), "symbol"))
+    roles = _rows_with_role(rows)
+    models = fit_ols(roles).join(status.where(F.col("status") == "ok").select("symbol", "n_rows"), "symbol")
+    scored = _predict(layout.join_series(roles.where(F.col("role") != "train"), models))
     return status, scored.groupBy("symbol").agg(
         F.avg(F.when(F.col("role") == "test", F.abs(F.col("target") - F.col("predicted")))).alias("mae"),
         F.max(F.when(F.col("role") == "newest", F.col("predicted"))).alias("predicted"),
@@ -143,7 +147,7 @@ def ols_models(price_table: DataFrame) -> DataFrame:
     """The live models themselves: used features, coefficients, intercept, rank and training rows."""
     rows = forecast.model_rows(price_table)
     status = live_status(price_table, rows)
-    models = fit_ols(_rows_with_role(rows, status)).join(status, "symbol")
+    models = fit_ols(_rows_with_role(rows)).join(status.where(F.col("status") == "ok"), "symbol")
     names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
 
     def used_only(values):

@@ -55,7 +55,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int):
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(row_key, first, last) in bytes, end exclusive: spans that together cover every repeated passage of `texts`
-    (row_key, text)."""
+    (row_key, text and any others)."""
     def find(batches):
         for rows, data, offsets in text_chunks(batches):
             text, anchor, first, last = _anchors(data, offsets, length)
@@ -67,7 +67,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                  pa.array((last - begin).astype(np.int32)), pa.array(half.view(np.int64)), pa.array(run.view(np.int64))],
                 ["row_key", "anchor", "first", "last", "half", "run"])
 
-    anchors = stored(texts.mapInArrow(find, "row_key long, anchor int, first int, last int, half long, run long"))
+    anchors = stored(texts.select("row_key", "text").mapInArrow(find, "row_key long, anchor int, first int, last int, half long, run long"))
     same_half = Window.partitionBy("half")
     runs = stored(anchors.groupBy("half", "run").agg(F.count("*").alias("times"), F.min("row_key").alias("row_key"),
                                                       F.min_by("anchor", "row_key").alias("anchor"))
@@ -90,7 +90,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("row_key").take(pa.array(text)), pa.array((start - offsets[text]).astype(np.int32)),
                                               pa.array(hash_ranges(data, start, start + length).view(np.int64))], ["row_key", "first", "passage"])
 
-    passages = (texts.join(edges, "row_key").select("row_key", "text", "anchors")
+    # with all columns of `texts`, so that a later join by row_key can use the same shuffle
+    passages = (texts.join(edges, "row_key").select(*texts.columns, "anchors")
                 .mapInArrow(rank, "row_key long, first int, passage long"))
     # the starts are shuffled once, and counted where they meet
     single = (passages.withColumn("times", F.count("*").over(Window.partitionBy("passage"))).where("times > 1")
@@ -106,7 +107,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     text counts as empty, and texts shorter than `length` stay whole. Repeated rows are copies of each other.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    spans = (repeated_spans(texts.select("row_key", "text"), length).distinct().groupBy("row_key")
+    spans = (repeated_spans(texts, length).distinct().groupBy("row_key")
              .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")))
 
     def cut(batches):

@@ -107,8 +107,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     text counts as empty, and texts shorter than `length` stay whole. Repeated rows are copies of each other.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    spans = (repeated_spans(texts, length).distinct().groupBy("row_key")
-             .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")))
+    spans = repeated_spans(texts, length).groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def cut(batches):
         for rows, data, offsets in text_chunks(batches):
@@ -125,5 +124,5 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(x) for x in zip(*results))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return (texts.join(spans, "row_key", "left").select(F.col("doc_id").cast("long"), "text", "first", "last")
+    return (texts.join(spans, "row_key", "left").select(F.col("doc_id").cast("long"), "text", "spans.first", "spans.last")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))

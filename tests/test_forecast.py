@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketframe import schemas
 from marketframe.functions.columns import nan_to_null
 from marketframe.operators import forecast, layout, live
+from marketframe.plans import forecast_run
 from tests import forecast_brute_force as ref
 
 
@@ -114,3 +115,34 @@ def test_scoring_spreads_one_asset_over_tasks(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
         spark.conf.set("spark.sql.adaptive.enabled", before[1])
     assert sum(r["count"] for r in by_task) == 1000 and len(by_task) > 2
+
+
+def test_run_appends_forecasts_and_records_once(table, spark, tmp_path):
+    _, sdf = table
+    rows = forecast.model_rows(sdf.where("symbol IN ('alpha', 'beta')")).checkpoint()
+    assets = spark.createDataFrame([("alpha", "AL"), ("beta", "BE")], "symbol string, code string")
+    stores = forecast_run.stores_under(spark, str(tmp_path / "stores"))
+    run_ts = dt.datetime(2026, 1, 1, 1, 10, tzinfo=dt.timezone.utc)
+    for attempt in range(2):  # a replay adds no forecast and no record, only job log rows
+        found = {r["symbol"]: r for r in forecast_run.run_forecast(spark, rows, assets, stores, run_ts, str(tmp_path / f"{attempt}")).collect()}
+    logged, = stores.log.read().collect()
+    assert (logged["symbol"], logged["predicted_price"], logged["model_mae"]) == ("alpha", found["alpha"]["predicted_price"], found["alpha"]["mae_test"])
+    record, = stores.runs.read().collect()
+    model, = stores.models.read().collect()
+    assert record["run_name"] == model["run_name"] == "alpha_AL_20260101_011000"
+    assert record["features"] == model["features"] and len(model["coefficients"]) == record["n_features"]
+    statuses = {(r["job"], r["status"], r["detail"]) for r in stores.job_log.read().collect()}
+    assert statuses == {("predict_price@alpha", 1, "ok"), ("predict_price@beta", 0, "too_few_rows")}
+
+
+def test_profiles_count_missing_features(table):
+    pdf, sdf = table
+    counts = {(r["symbol"], r["feature"]): r for r in forecast.null_profile(sdf).collect()}
+    gamma = pdf[pdf.symbol == "gamma"]
+    assert len(counts) == 4 * len(schemas.MODEL_FEATURES)
+    for feature in ("rsi", "sma_30", "price"):
+        assert counts["gamma", feature]["null_count"] == gamma[feature].isna().sum()
+    assert (counts["gamma", "rsi"]["rows_before"], counts["gamma", "rsi"]["rows_after"]) == (45, 42)
+    empty = sdf.withColumn("rsi", F.when(F.col("symbol") != "alpha", F.col("rsi"))).withColumn("sma_14", F.when(F.col("symbol") != "beta", F.col("sma_14")))
+    found = {r["symbol"]: (r["missing_required"], r["empty_optional"]) for r in forecast.check_columns(empty).collect()}
+    assert found == {"alpha": (["rsi"], []), "beta": ([], ["sma_14"]), "gamma": ([], []), "delta": ([], [])}

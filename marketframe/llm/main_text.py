@@ -4,6 +4,9 @@ A page is cut into blocks of text at its block-level tags. Features of a block a
 words, and the shape of its text; a two-state chain (main text or not) weighs them together with the labels of
 neighbouring blocks, and Viterbi decoding picks the best labelling of the whole page.
 
+Class words tell parts of a page apart only where they name a part. Those of elements that hold the whole page are left
+out, as are flags like `has-sidebar`, and words on or around an article count apart from words inside it.
+
 The training pages are composed from LAYOUTS, labelled pieces of page markup, filled with texts given by the caller.
 """
 
@@ -12,16 +15,15 @@ from __future__ import annotations
 import html
 import random
 import re
-import zlib
 from dataclasses import dataclass
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 13
 #: Texts that fill the training pages, and how many such pages a fit uses.
 TRAINING_TEXTS, TRAINING_PAGES = 400, 600
 
@@ -34,12 +36,15 @@ _TOKEN = re.compile(r"""<!--(?:.*?-->|.*+)|<(script|style|title|noscript|templat
     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*+>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_FLAG = re.compile(r"(?<![\w-])(?:has|with|without|no|is)[-_][\w-]+")
+#: Elements that say what links inside them are for.
+SECTIONS = frozenset("article main nav aside header footer form".split())
 
 #: Markup around main text, and around everything else by kind; {} takes the texts.
 LAYOUTS = {
     "main": ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", "<div class='content'>{}</div>", "<div id='content'>{}</div>",
              "<div class='post-body'>{}</div>", "<div class='entry-content'>{}</div>", "<section class='article'>{}</section>", "<div class='story'>{}</div>",
-             "<div role='main'>{}</div>", "<div>{}</div>", "<article class='post'><div class='text'>{}</div></article>"],
+             "<div role='main'>{}</div>", "<div>{}</div>", "<article class='post'><div class='text'>{}</div></article>", "<div class='content'><article class='entry'>{}</article></div>"],
     "menu": ["<nav><ul>{}</ul></nav>", "<div class='menu'><ul>{}</ul></div>", "<ul class='navbar'>{}</ul>", "<div id='navigation'>{}</div>",
              "<div class='breadcrumbs'>{}</div>", "<ul>{}</ul>"],
     "other": ["<header>{}</header>", "<div class='header'>{}</div>", "<div class='banner'>{}</div>", "<aside>{}</aside>", "<div class='sidebar'>{}</div>",
@@ -47,18 +52,20 @@ LAYOUTS = {
               "<div class='advert'>{}</div>", "<div class='advertisement'>{}</div>", "<div class='sponsored'>{}</div>", "<div class='promo'>{}</div>",
               "<div class='cookie-notice'>{}</div>", "<div class='notice'>{}</div>", "<div class='cookie'>{}</div>", "<div class='consent'>{}</div>",
               "<div class='popup'>{}</div>", "<div class='alert'>{}</div>", "<form>{}</form>", "<form class='search'>{}</form>", "<div class='newsletter'>{}</div>",
-              "<div class='subscribe'>{}</div>", "<div class='login'>{}</div>", "<div class='share'>{}</div>", "<div class='social'>{}</div>"],
+              "<div class='subscribe'>{}</div>", "<div class='login'>{}</div>", "<div class='share'>{}</div>", "<div class='social'>{}</div>",
+              "<div class='related'><article>{}</article></div>", "<section class='recommended'><article class='teaser'>{}</article></section>"],
     "comments": ["<div class='comments'>{}</div>", "<section id='comments'>{}</section>", "<div class='comment'>{}</div>", "<ol class='comment-list'>{}</ol>",
-                 "<div class='discussion'>{}</div>", "<div class='replies'>{}</div>", "<section class='reader-comments'>{}</section>"],
+                 "<div class='discussion'>{}</div>", "<div class='replies'>{}</div>", "<section class='reader-comments'>{}</section>",
+                 "<ol class='comment-list'><li><article class='comment'>{}</article></li></ol>", "<div id='comments'><article class='comment-body'>{}</article></div>"],
     "footer": ["<footer>{}</footer>", "<div class='footer'>{}</div>", "<div id='footer'>{}</div>", "<div class='copyright'>{}</div>", "<div class='legal'>{}</div>"],
 }
 
 
 @dataclass(frozen=True, eq=False)
 class ChainModel:
-    """Weight of label 1 against 0 by feature bucket, of each label pair, and of starting with label 1."""
+    """Weight of label 1 against 0 by feature (0 for those never seen), of each label pair, and of starting with label 1."""
 
-    weights: np.ndarray
+    weights: dict[str, float]
     pairs: np.ndarray
     start: float
 
@@ -111,29 +118,31 @@ def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
     return blocks
 
 
-@lru_cache(maxsize=10_000)
-def _bucket(feature: str) -> int:
-    return zlib.crc32(feature.encode()) % BUCKETS
-
-
 @lru_cache(maxsize=20_000)
-def _ancestor_features(ancestors: tuple[str, ...]) -> tuple[int, ...]:
-    found = {"any"}
-    for element in ancestors:
-        tag, _, names = element.partition(" ")
-        found.add(f"<{tag}>")
-        found.update(_WORD.findall(names))
-    found.add(f"own <{ancestors[-1].partition(' ')[0]}>" if ancestors else "bare")
-    return tuple(sorted({_bucket(x) for x in found}))
-
-
-def block_features(blocks: list[tuple[str, tuple[str, ...], float]]) -> list[tuple[int, ...]]:
-    """Feature buckets of each block."""
-    return [(*_ancestor_features(ancestors), _bucket(f"length {min(len(text), 2000).bit_length()}"), _bucket(f"links {int(4 * linked)}"),
-             _bucket(f"end {text[-1] in '.!?'}"), _bucket(f"sign {'©' in text}")) for text, ancestors, linked in blocks]
+def _ancestor_features(ancestors: tuple[str, ...], shared: int) -> tuple[str, ...]:
+    """Features from the ancestors of a block, of which the first `shared` hold every block of the page."""
+    tags = [element.partition(" ")[0] for element in ancestors]
+    article = max((i for i, tag in enumerate(tags) if tag in ("article", "main")), default=-1)
+    found = {"any", *(f"<{tag}>" for tag in tags), f"own <{tags[-1]}>" if tags else "bare"}
+    for i, element in enumerate(ancestors):
+        if i >= shared and tags[i] not in ("html", "body"):
+            place = "around" if i < article else "on" if i == article else "in"
+            found.update(f"{place} {word}" for word in _WORD.findall(_FLAG.sub(" ", element.partition(" ")[2])))
+    return (next((tag for tag in reversed(tags) if tag in SECTIONS), "page"), *sorted(found))
+
+
+def block_features(blocks: list[tuple[str, tuple[str, ...], float]]) -> list[tuple[str, ...]]:
+    """Features of each block of a page."""
+    paths = [ancestors for _, ancestors, _ in blocks]
+    shared = len(commonprefix([min(paths), max(paths)])) if len(paths) > 1 else 0
+    made = []
+    for text, ancestors, linked in blocks:
+        section, *found = _ancestor_features(ancestors, shared)
+        made.append((*found, f"length {min(len(text), 2000).bit_length()}", f"links {int(4 * linked)} in {section}", f"end {text[-1] in '.!?'}", f"sign {'©' in text}"))
+    return made
 
 
-def compose_pages(texts: list[str], count: int = TRAINING_PAGES, seed: int = 3) -> list[tuple[list[tuple[int, ...]], list[int]]]:
+def compose_pages(texts: list[str], count: int = TRAINING_PAGES, seed: int = 3) -> list[tuple[list[tuple[str, ...]], list[int]]]:
     """Features and labels of `count` training pages, with `texts` in random layouts."""
     pick, made = random.Random(seed), []
     texts = texts or ["text"]
@@ -152,6 +161,9 @@ def compose_pages(texts: list[str], count: int = TRAINING_PAGES, seed: int = 3)
             body.append(f"<{tag}>{mark}{html.escape(' '.join(text.split()[:pick.randint(1, 9)]) if tag in ('h2', 'li') or pick.random() < 0.15 else text)}</{tag}>")
             if pick.random() < 0.08:
                 body.append(piece("other", 1, pick.random() < 0.5))
+        if pick.random() < 0.3:  # sources and further reading belong to the article
+            links = "".join(f"<li><a href='/'>{mark}{html.escape(' '.join(pick.choice(texts).split()[:pick.randint(1, 9)]))}</a></li>" for _ in range(pick.randint(1, 6)))
+            body.insert(pick.choice((len(body), pick.randint(1, len(body)))), f"<ul>{links}</ul>")
         parts = [piece("menu", pick.randint(2, 8), True)] if pick.random() < 0.9 else []
         parts += [piece("other", pick.randint(1, 2), pick.random() < 0.5) for _ in range(pick.randint(0, 2))]
         parts.append(pick.choice(LAYOUTS["main"]).format("".join(body)))
@@ -164,26 +176,27 @@ def compose_pages(texts: list[str], count: int = TRAINING_PAGES, seed: int = 3)
     return made
 
 
-def fit_chain(pages: list[tuple[list[tuple[int, ...]], list[int]]], steps: int = 150, decay: float = 1e-4) -> ChainModel:
+def fit_chain(pages: list[tuple[list[tuple[str, ...]], list[int]]], steps: int = 150, decay: float = 1e-4) -> ChainModel:
     """Maximum conditional likelihood of all labellings, by Adam with forward and backward sums over all pages at once."""
     count, longest = len(pages), max((len(labels) for _, labels in pages), default=0)
-    weights, pairs, start = np.zeros(BUCKETS), np.zeros((2, 2)), 0.0
     if not longest:
-        return ChainModel(weights, pairs, start)
+        return ChainModel({}, np.zeros((2, 2)), 0.0)
+    number = {name: i for i, name in enumerate(sorted({name for features, _ in pages for found in features for name in found}))}
+    size = len(number)
     gold, inside = np.zeros((count, longest), int), np.zeros((count, longest), bool)
     cell, bucket = [], []
     for p, (features, labels) in enumerate(pages):
         gold[p, :len(labels)], inside[p, :len(labels)] = labels, True
         for t, found in enumerate(features):
             cell += [p * longest + t] * len(found)
-            bucket += found
+            bucket += [number[name] for name in found]
     cell, bucket = np.array(cell), np.array(bucket)
     both = inside[:, 1:]
-    state = np.zeros(BUCKETS + 5)
+    state = np.zeros(size + 5)
     mean, square = np.zeros_like(state), np.zeros_like(state)
     add = lambda x, axis: np.logaddexp.reduce(x, axis=axis)
     for step in range(1, steps + 1):
-        weights, pairs, start = state[:BUCKETS], state[BUCKETS:-1].reshape(2, 2), state[-1]
+        weights, pairs, start = state[:size], state[size:-1].reshape(2, 2), state[-1]
         score = np.zeros((count, longest, 2))
         score[..., 1] = np.bincount(cell, weights[bucket], minlength=count * longest).reshape(count, longest)
         score[:, 0, 1] += start
@@ -197,24 +210,19 @@ def fit_chain(pages: list[tuple[list[tuple[int, ...]], list[int]]], steps: int =
         steps_between = np.exp(forward[:, :-1, :, None] + pairs + (score[:, 1:] + backward[:, 1:])[:, :, None, :] - total[:, None, None, None])
         seen = np.zeros((2, 2))
         np.add.at(seen, (gold[:, :-1][both], gold[:, 1:][both]), 1)
-        gradient = np.concatenate((np.bincount(bucket, one.ravel()[cell], minlength=BUCKETS),
+        gradient = np.concatenate((np.bincount(bucket, one.ravel()[cell], minlength=size),
                                    (steps_between * both[..., None, None]).sum((0, 1)).ravel() - seen.ravel(), [one[:, 0].sum()])) / count + decay * state
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         state = state - 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    return ChainModel(state[:BUCKETS], state[BUCKETS:-1].reshape(2, 2), float(state[-1]))
-
-
-@lru_cache(maxsize=2)
-def _weight_list(model: ChainModel) -> list[float]:
-    return model.weights.tolist()
+    return ChainModel(dict(zip(number, state[:size].tolist())), state[size:-1].reshape(2, 2), float(state[-1]))
 
 
-def decode_labels(model: ChainModel, features: list[tuple[int, ...]]) -> list[int]:
+def decode_labels(model: ChainModel, features: list[tuple[str, ...]]) -> list[int]:
     """The best labelling of a page's blocks, by Viterbi; of equal ones that with fewer main blocks at the end."""
     (p00, p01), (p10, p11) = model.pairs.tolist()
-    weights, came, zero, one = _weight_list(model), [], 0.0, model.start
+    weight, came, zero, one = model.weights.get, [], 0.0, model.start
     for t, found in enumerate(features):
-        own = sum([weights[i] for i in found])
+        own = sum([weight(name, 0.0) for name in found])
         if t:
             stay, rise = zero + p00 >= one + p10, zero + p01 >= one + p11
             came.append((0 if stay else 1, 0 if rise else 1))
@@ -228,12 +236,28 @@ def decode_labels(model: ChainModel, features: list[tuple[int, ...]]) -> list[in
     return labels[::-1]
 
 
+def _sample_texts(pages: DataFrame) -> list[str]:
+    """One block of text from each of the TRAINING_TEXTS different pages whose html has the smallest hash.
+
+    Hashes are compared first, and pages are cut up where they lie, so that only the chosen blocks travel.
+    """
+    hashed = pages.where("html IS NOT NULL").select(F.xxhash64("html").alias("hash"), "html")
+    chosen = [r["hash"] for r in hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_TEXTS).collect()]
+
+    def longest_block(batches):
+        for batch in batches:
+            for page in batch.column("html"):
+                text = max((text for text, _, _ in leaf_blocks(page.as_py())), key=lambda t: (len(t.split()) in range(12, 120), len(t)), default="")
+                yield pa.RecordBatch.from_arrays([pa.array([text], pa.string())], ["text"])
+
+    return sorted(r["text"] for r in hashed.where(F.col("hash").isin(chosen)).select("html").mapInArrow(longest_block, "text string")
+                  .where("text <> ''").distinct().collect())
+
+
 def train_extractor(pages: DataFrame) -> ChainModel:
-    """Fit a chain on composed pages that speak the language of `pages`: the TRAINING_TEXTS pages with the smallest hash of
-    their html give one block of text each. Labels come from the layouts, so no page needs one."""
-    rows = pages.select("html").where("html IS NOT NULL").orderBy(F.xxhash64("html"), "html").limit(TRAINING_TEXTS).collect()
-    texts = [max((text for text, _, _ in leaf_blocks(r["html"])), key=lambda t: (len(t.split()) in range(12, 120), len(t)), default="") for r in rows]
-    return fit_chain(compose_pages(sorted(t for t in texts if t)))
+    """Fit a chain on composed pages that speak the language of `pages`, whose own texts fill them. Labels come from the
+    layouts, so no page needs one."""
+    return fit_chain(compose_pages(_sample_texts(pages)))
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:

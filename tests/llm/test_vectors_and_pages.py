@@ -46,3 +46,26 @@ def test_main_text_of_an_unseen_layout(spark):
     text = "Bridge & road\n\nThe new bridge opened on Monday after two years of work.\n\nTraffic moved freely, officials said."
     assert (found[1]["text"], found[1]["n_chars"]) == (text, len(text))
     assert found[2]["text"] == found[3]["text"] == ""
+
+
+def test_class_names_of_wrappers_lose_no_article(spark):
+    words = "The council met on Tuesday and agreed to repair the old harbour wall before winter comes.".split()
+    paragraphs = [" ".join(words[i:] + words[:i]) + "." for i in range(7)]
+    links = ["Harbour plans", "Minutes of the meeting"]
+    article = "<h1>Harbour wall</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs) + "<ul>" + "".join(f"<li><a href='/x'>{t}</a></li>" for t in links) + "</ul>"
+    around = ("<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>{}<div class='sidebar'><p>Most read today</p></div>"
+              "<ol class='comment-list'><li><article class='comment'><p>I walk there every day and the wall is fine.</p></article></li></ol><footer>&copy; Town</footer>")
+    plain = around.format(f"<article>{article}</article>")
+    pages = [f"<html><body{names}>{plain}</body></html>" for names in ("", " class='home page'", " class='has-sidebar'", " class='ads comments footer'")]
+    pages += [f"<html class='no-js menu'><body>{around.format(f'<article class={names!r}>{article}</article>')}</body></html>"
+              for names in ("post category-social", "post tag-ads has-sidebar", "page")]
+    pages += [f"<body><div id='page' class='{names}'>{plain}</div></body>" for names in ("layout-sidebar-right", "container with-ads")]
+    pages.append(f"<body><header>Town</header><div class='sidebar-left wrapper'>{plain}</div></body>")
+    table = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = main_text.extract_main_text(table, main_text.train_extractor(table)).orderBy("page_id").collect()
+    assert [r["text"] for r in found] == ["\n\n".join(["Harbour wall", *paragraphs, *links])] * len(pages)
+
+
+def test_main_text_of_an_empty_table(spark):
+    table = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_main_text(table, main_text.train_extractor(table)).collect() == []

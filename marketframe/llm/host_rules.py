@@ -61,25 +61,35 @@ def rule_failures() -> dict[str, Column]:
     }
 
 
-def _shrunken_rates(hosts: DataFrame, failures: Sequence[str]) -> list[Column]:
-    """Per column of failure counts, each host's rate drawn towards that of all hosts by a beta prior fitted to them.
+def _priors(hosts: DataFrame, failures: Sequence[str]) -> list[tuple[float, float]]:
+    """Mean and weight, in documents, of the beta prior of each column of failure counts.
 
-    With a single host, or all at the same rate, the prior is that rate with the weight of a million documents.
+    The weight follows from how much likelier two documents of one host are to fail together than two of different hosts.
+    Chance alone makes small hosts look different, but not such pairs alike; hosts with one document have no pair and take no
+    part. Where there are no two larger hosts to compare, or their documents are no more alike than others, the prior has the
+    weight of a million documents.
     """
-    rates = [F.col(name) / F.col("documents") for name in failures]
-    found = hosts.agg(F.count("*"), *[f(rate) for rate in rates for f in (F.avg, F.var_pop)]).first()[1:]  # one row
-    shrunken = []
-    for name, mean, variance in zip(failures, found[::2], found[1::2]):
-        mean = mean or 0.0
-        weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
-        shrunken.append((F.col(name) + mean * weight) / (F.col("documents") + weight))
-    return shrunken
+    several, n = F.col("documents") > 1, F.col("documents")
+    sums = [F.sum(F.when(several, x)) for name in failures
+            for x in (F.col(name) / n, (F.col(name) / n) ** 2, F.col(name) / n * (F.col(name) - 1) / F.nullif(n - 1, F.lit(0)))]
+    row = hosts.agg(F.count_if(several), *[F.sum(name) / F.sum(n) for name in failures], *sums).first()  # one row
+    count, rates, sums, priors = row[0], row[1:len(failures) + 1], row[len(failures) + 1:], []
+    for i, rate in enumerate(rates):
+        if count < 2:
+            priors.append((rate or 0.0, 1e6))
+            continue
+        total, squares, pairs = sums[3 * i:3 * i + 3]
+        mean, apart, together = total / count, (total ** 2 - squares) / (count * (count - 1)), pairs / count
+        alike = (together - apart) / (mean - apart) if mean > apart else 0.0
+        priors.append((mean, min(max(1 / alike - 1, 1.0), 1e6) if alike > 0 else 1e6))
+    return priors
 
 
 def host_verdicts(counts: DataFrame, limit: float = 0.5) -> DataFrame:
     """(host, host_rate, host_kept, and normal_<rule> for each of HOST_RULES).
 
-    Failing a rule is normal at a host whose shrunken rate for it is above `limit`, like symbols where code is published.
+    Failing a rule is normal at a host where the shrunken rate of its other documents is above `limit`, like symbols where
+    code is published. So no document speaks for itself, and one alone at its host is judged by the average host.
     `host_rate` is the shrunken rate of documents that fail any other rule, and a host is kept while it stays at or below
     `limit`. Without hosts the result is empty. A null host is a host of its own.
     """
@@ -90,12 +100,14 @@ def host_verdicts(counts: DataFrame, limit: float = 0.5) -> DataFrame:
                         .groupBy("host", "alone", *HOST_RULES).agg(F.count("*").alias("n")))
     hosts = materialize(kinds.groupBy("host").agg(F.sum("n").alias("documents"), *[
         F.sum(F.when(F.col(name), F.col("n")).otherwise(0)).alias(name) for name in HOST_RULES]))
-    normal = hosts.select("host", *[(rate > limit).alias(f"normal_{name}") for name, rate in zip(HOST_RULES, _shrunken_rates(hosts, HOST_RULES))])
+    normal = hosts.select("host", *[((F.col(name) - 1 + mean * weight) / (F.col("documents") - 1 + weight) > limit).alias(f"normal_{name}")
+                                    for name, (mean, weight) in zip(HOST_RULES, _priors(hosts, HOST_RULES))])
     failed = reduce(or_, [F.col(name) & ~F.col(f"normal_{name}") for name in HOST_RULES], F.col("alone"))
     judged = materialize(kinds.alias("k").join(normal.alias("h"), F.col("k.host").eqNullSafe(F.col("h.host"))).drop(F.col("h.host"))
                          .groupBy("host", *[f"normal_{name}" for name in HOST_RULES])
                          .agg(F.sum("n").alias("documents"), F.sum(F.when(failed, F.col("n")).otherwise(0)).alias("failures")))
-    rate, = _shrunken_rates(judged, ["failures"])
+    (mean, weight), = _priors(judged, ["failures"])
+    rate = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
     return judged.select("host", rate.alias("host_rate"), (rate <= limit).alias("host_kept"), *[f"normal_{name}" for name in HOST_RULES])
 
 

@@ -101,14 +101,37 @@ def test_mix_meets_targets(documents):
     assert mixed.columns == documents.columns and mixed.count() == sum(r["copies"] for r in rows)
 
 
-def test_host_rule_counts(documents):
-    for r in host_rules.judge_documents(documents).collect():
-        text = dict(_texts(documents))[r["doc_id"]] if r["doc_id"] == 0 else None
-        assert not (r["base_failed"] and r["kept"])
-        if text is not None:
-            assert (r["n_words"], r["word_chars"]) == (len(WORD.findall(text)), sum(map(len, WORD.findall(text))))
-    same = next(r for r in host_rules.judge_documents(documents).collect() if r["n_repeat_words"])
-    assert same["n_repeat_words"] <= same["n_words"]
+def _rule_counts(text):
+    """Words, code points in them, symbols, repeated lines and words in repeated windows, counted one by one."""
+    words = WORD.findall(text)
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    seen = Counter(windows)
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len({i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(5)}))
+
+
+def test_host_rule_counts(spark):
+    rng = random.Random(8)
+    texts = [None, "", "\n \n", "a b c d e a b c d e", "a a a a a a a", "x\r\nx\r\nx\n", "\u00a0 \u2003 #|<>\n#|<>\n", "\U0001f600 é ß"]
+    texts += ["".join(rng.choice("ab#% \n\t\x0b") + rng.choice(" a") for _ in range(rng.randrange(120))) for _ in range(150)]
+    table = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = host_rules.judge_documents(table).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        counts = _rule_counts(texts[r["doc_id"]] or "")
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == counts, texts[r["doc_id"]]
+        assert r["base_failed"] == (counts[0] < 10 or 100 * counts[4] > 20 * counts[0]) and not (r["base_failed"] and r["kept"])
+
+
+def test_small_hosts_are_judged_like_the_average_host(spark):
+    rng = random.Random(6)
+    symbols = lambda: " ".join(f"{w}%%%" for w in _sentence(rng, 20).split())  # made up, like all texts here
+    texts = [(f"large{i % 5}", _sentence(rng, 20)) for i in range(60)] + [("code", symbols()) for _ in range(30)]
+    texts += [(f"junk{i}", symbols()) for i in range(60)] + [(f"small{i}", _sentence(rng, 20)) for i in range(10)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, source string, text string")
+    kept = {r["doc_id"] for r in host_rules.judge_documents(table).where("kept").collect()}
+    assert kept == set(range(90)) | set(range(150, 160))
 
 
 def test_host_sets_which_failures_are_normal(spark):

@@ -82,3 +82,22 @@ def first_landings(points: DataFrame) -> DataFrame:
     """The series of ``all_points``: the earliest landing of each (symbol, ts), with its price and volume."""
     return (points.where("symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL").groupBy("symbol", "ts")
             .agg(F.min_by(F.struct("price", "volume"), "landing").alias("first")).select("symbol", "ts", "first.*"))
+
+
+def revised_prices(points: DataFrame) -> DataFrame:
+    """Of the points of ``all_points``, each (symbol, ts) that landed with different prices: the stored and the newest one.
+
+    The first landing is the stored one. A landing without a time counts as later than all others. A revision that was taken
+    back stays in the result, with a change of 0 percent.
+    """
+    usable = points.where("symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL")
+    # prices first, so that a key landed very often is summed up before its prices meet
+    prices = usable.groupBy("symbol", "ts", "price").agg(F.min("landing").alias("first"), F.max("landing").alias("last"))
+    found = prices.groupBy("symbol", "ts").agg(
+        F.count(F.lit(1)).alias("prices"), F.min_by("price", "first").alias("stored_price"), F.min("first").alias("first"),
+        F.max_by("price", "last").alias("newest_price"), F.max("last").alias("last")).where("prices > 1")
+    source = lambda landing: F.get(F.array(F.lit("history"), F.lit("series"), F.lit("chart")), F.col(f"{landing}.source"))
+    stored, newest = F.col("stored_price"), F.col("newest_price")
+    return found.select("symbol", "ts", "stored_price", "newest_price", source("first").alias("stored_source"),
+                        source("last").alias("newest_source"), "prices",
+                        F.when(stored != 0, (newest - stored) / stored * 100).alias("change_percent"))

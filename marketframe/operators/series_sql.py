@@ -194,8 +194,9 @@ FROM missing GROUP BY symbol, stretch"""
 _HISTORY_NUMBERS = ["price", "volume", "rsi", "macd", "sma", "macd_signal", "macd_histogram", "upper_band", "lower_band", "adx",
                     "stoch_rsi", "fibo_23", "fibo_38", "fibo_50", "fibo_61", "fibo_78"]
 
-IMPORT_HISTORY_CSV_SQL = f"""
-WITH fields AS (
+# Exported history lines with fields of the right number and types.
+HISTORY_CTE = f"""
+fields AS (
     SELECT line_id, exported_at, list_transform(string_split(replace(line, '"', ''), ';'),
            lambda x: CASE WHEN lower(x) NOT IN ('', 'nan') THEN x END) AS f
     FROM history_lines WHERE line_no <> 1
@@ -205,7 +206,9 @@ typed AS (
            {", ".join(f"TRY_CAST(f[{i}] AS DOUBLE) AS {c}" for i, c in enumerate(_HISTORY_NUMBERS, 3))}
     FROM fields
     WHERE len(f) = 18 AND len(list_filter(f[3:], lambda x: x IS NOT NULL AND TRY_CAST(x AS DOUBLE) IS NULL)) = 0
-)
+)"""
+
+IMPORT_HISTORY_CSV_SQL = f"""WITH {HISTORY_CTE}
 SELECT symbol, ts, {", ".join(_HISTORY_NUMBERS)} FROM typed
 WHERE symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY exported_at, line_id) = 1"""

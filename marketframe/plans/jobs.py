@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas
-from marketframe.operators import features, history, hourly, indicators, monitoring, quotes, retention, sentiment, series, signals
+from marketframe.operators import daily, features, history, hourly, indicators, monitoring, quotes, retention, sentiment, series, signals
 from marketframe.plans import tables
 from marketframe.session import materialize, scratch_path
 from marketframe.sources import csv_files, payloads
@@ -517,16 +517,36 @@ def missing_history_job(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return history.missing_history(read_landed(spark, data_dir, "assets"), load_series(spark, data_dir), as_of)
 
 
-def rebuild_price_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole price table from everything that ever landed, as after losing the store."""
+def load_all_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price points of every source they ever landed from."""
     lines = history.parse_history_lines(read_landed(spark, data_dir, "history_lines")).where("reason IS NULL")
     charts = payloads.parse_market_chart(read_landed(spark, data_dir, "chart_payloads"))
-    points = history.all_points(lines, read_landed(spark, data_dir, "price_points"), charts)
+    return history.all_points(lines, read_landed(spark, data_dir, "price_points"), charts)
+
+
+def rebuild_price_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole price table from everything that ever landed, as after losing the store."""
+    points = load_all_points(spark, data_dir)
     points.where("symbol IS NULL OR ts IS NULL OR price IS NULL").write.parquet(scratch_path(spark, "unusable_points"))
     series_rows = materialize(history.first_landings(points))
     return price_table_store(spark).replace(features.price_table(series_rows, load_sentiment(spark, data_dir)))
 
 
+def revised_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prices that another landing contradicts, with what the newest landing says."""
+    return history.revised_prices(load_all_points(spark, data_dir))
+
+
+def daily_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's series as one bar a day."""
+    return daily.daily_bars(load_series(spark, data_dir))
+
+
+def returns_by_sentiment_job(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Whether buying on fear and selling on greed would have paid: returns after days of each sentiment label."""
+    return daily.returns_by_sentiment(daily_bars_job(spark, data_dir), load_sentiment(spark, data_dir), days)
+
+
 # ---- hourly flow and streams ---------------------------------------------------------------
 
 def batch_indicators_job(spark, data_dir):

@@ -129,7 +129,7 @@ def labelled(rows: DataFrame) -> DataFrame:
 def _role(split: int) -> Column:
     """'train' or 'test' for rows of the split: the holdout tests on all rows after the training ones, a fold on a sixth."""
     end = segments.train_end(split, F.col("n"))
-    tested = F.lit(True) if split == HOLDOUT else F.col("row_num") <= end + F.floor(F.col("n") / 6)
+    tested = F.lit(True) if split < 0 else F.col("row_num") <= end + F.floor(F.col("n") / 6)
     return F.when(F.col("row_num") <= end, F.lit("train")).when(tested, F.lit("test"))
 
 
@@ -240,14 +240,14 @@ def _wide(long: DataFrame, groups: list[str], value: str, out: str) -> DataFrame
 
 
 def _asset_medians(splits: Sequence[int]):
-    """Medians of one asset's training rows, for the holdout and, if values are missing, for each fold."""
+    """Medians of one asset's training rows, for the holdout and the whole history and, if values are missing, for each fold."""
     def medians(key, rows):
         x = np.column_stack([rows.column(f).fill_null(np.nan).to_numpy() for f in MODEL_FEATURES])
         row_num, ends = rows.column("row_num").to_numpy(), rows.column("ends")[0].as_py()
         gaps = np.isnan(x)
         found = []
         for split, end in zip(splits, ends):
-            if split == HOLDOUT or (gaps.any(0) & ~gaps.all(0)).any():
+            if split < 0 or (gaps.any(0) & ~gaps.all(0)).any():
                 train = row_num <= end
                 values = np.median(x[train], axis=0)
                 for i in np.flatnonzero(gaps[train].any(0)):
@@ -260,7 +260,7 @@ def _asset_medians(splits: Sequence[int]):
 
 
 def _train_medians(rows: DataFrame, sums: DataFrame, splits: Sequence[int], exact: bool) -> DataFrame:
-    """(symbol, split, medians) over training rows: for the holdout always, for folds where gaps need filling.
+    """(symbol, split, medians) over training rows: for the holdout and the whole history always, for folds where gaps need filling.
 
     Assets of one block of rows are sorted whole, each in its group. Longer ones, and all if approximate, go by sketches.
     """
@@ -281,7 +281,7 @@ def _train_medians(rows: DataFrame, sums: DataFrame, splits: Sequence[int], exac
     gaps = F.bit_or("missing").bitwiseAND(F.bitwise_not(F.bit_and("missing"))).bitwiseAND(features) != 0
     wanted = long.groupBy("symbol").agg(gaps.alias("_gaps"), F.max("n_rows").alias("n_rows"))
     members = layout.join_series(memberships(rows.where(F.col("n_rows") >= size), splits), wanted)
-    train = members.where((F.col("role") == "train") & (F.col("_gaps") | (F.col("split") == HOLDOUT)))
+    train = members.where((F.col("role") == "train") & (F.col("_gaps") | (F.col("split") < 0)))
     return found.unionByName(_wide(exact_medians(train.select(*groups, "row_num", "x"), groups), groups, "median", "medians"))
 
 
@@ -292,13 +292,13 @@ def _z(x: Column, pre_medians: Column, means: Column, scales: Column, used: Colu
     return F.zip_with(scaled, used, lambda v, u: F.when(u, v).otherwise(F.lit(0.0)))
 
 
-_MODEL = ("symbol string, split int, n_rows long, medians array<double>, used array<boolean>, means array<double>, "
+_MODEL = ("symbol string, split int, alpha double, n_rows long, medians array<double>, used array<boolean>, means array<double>, "
           "scales array<double>, coefficients array<double>, intercept double")
 
 
-def fit_models(rows: DataFrame, kept: DataFrame, splits: Sequence[int] = SPLITS, alpha: float = RIDGE_ALPHA, exact: bool = True,
+def fit_models(rows: DataFrame, kept: DataFrame, splits: Sequence[int] = SPLITS, alphas: Sequence[float] = (RIDGE_ALPHA,), exact: bool = True,
                sums: DataFrame | None = None) -> DataFrame:
-    """One ridge model per (symbol, split): preprocessing arrays, coefficients and intercept (26 wide).
+    """One ridge model per (symbol, split) and strength in ``alphas``: preprocessing arrays, coefficients and intercept (26 wide).
 
     A feature is used when pruning keeps it and it has a training value; gaps are filled with the training median, then
     centred by the training mean and divided by the population deviation, or by 1 when the filled column is constant.
@@ -317,11 +317,12 @@ def fit_models(rows: DataFrame, kept: DataFrame, splits: Sequence[int] = SPLITS,
         own, found = segments.Sums(summaries) if len(models) else None, []
         for model in models.to_pylist():
             medians = np.array(model["medians"], dtype=float)
-            fitted = segments.fit_ridge(own, model["last"], np.array(model["keep"]), medians, alpha)
-            found.append({**model, **{name: np.asarray(value).tolist() for name, value in fitted.items()}})
+            for alpha in alphas:
+                fitted = segments.fit_ridge(own, model["last"], np.array(model["keep"]), medians, alpha)
+                found.append({**model, "alpha": float(alpha), **{name: np.asarray(value).tolist() for name, value in fitted.items()}})
         return pa.Table.from_pylist(found, result).select(result.names)
 
-    result = pa.schema([("symbol", pa.string()), ("split", pa.int32()), ("n_rows", pa.int64()), ("medians", pa.list_(pa.float64())),
+    result = pa.schema([("symbol", pa.string()), ("split", pa.int32()), ("alpha", pa.float64()), ("n_rows", pa.int64()), ("medians", pa.list_(pa.float64())),
                         ("used", pa.list_(pa.bool_())), *[(c, pa.list_(pa.float64())) for c in ("means", "scales", "coefficients")],
                         ("intercept", pa.float64())])
     return materialize(sums.groupBy("symbol").cogroup(wanted.groupBy("symbol")).applyInArrow(fit, _MODEL))
@@ -341,8 +342,8 @@ def score(members: DataFrame, models: DataFrame, role: str = "test") -> DataFram
     return rows.withColumn("predicted", predicted_price())
 
 
-def used_arrays(models: DataFrame) -> DataFrame:
-    """A model's arrays restricted to the features in use, in model order."""
+def used_arrays(models: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """A model's arrays restricted to the features in use, in model order; columns in ``also`` stay as they are."""
     def pick(c):
         return F.filter(F.arrays_zip(F.col(c).alias("v"), F.col("used").alias("u")), lambda e: e["u"]) \
             .getField("v")
@@ -352,7 +353,7 @@ def used_arrays(models: DataFrame) -> DataFrame:
         F.filter(F.arrays_zip(_feature_names().alias("v"), F.col("used").alias("u")), lambda e: e["u"])
         .getField("v").alias("features"),
         pick("medians").alias("medians"), pick("means").alias("means"), pick("scales").alias("scales"),
-        pick("coefficients").alias("coefficients"), "intercept")
+        pick("coefficients").alias("coefficients"), "intercept", *also)
 
 
 def metrics(scored: DataFrame) -> DataFrame:

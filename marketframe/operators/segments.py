@@ -26,6 +26,8 @@ K = len(MODEL_FEATURES)
 COLUMNS = [*MODEL_FEATURES, "target"]
 WIDTH = len(COLUMNS)
 HOLDOUT = -1
+# Trains on all labelled rows and tests on none.
+FULL = -2
 N_FOLDS = 5
 SPLITS = (HOLDOUT, *range(N_FOLDS))
 # Summaries that a task holds at once.
@@ -37,6 +39,8 @@ SUMS = ("symbol string, n_rows long, segment int, missing long, n long, mean arr
 
 def train_end(split: int, n: Column) -> Column:
     """Number of the last training row of a split, for ``n`` labelled rows."""
+    if split == FULL:
+        return n
     if split == HOLDOUT:
         return n - F.floor((n + 4) / 5)
     return n - (N_FOLDS - split) * F.floor(n / 6)

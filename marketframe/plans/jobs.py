@@ -433,6 +433,20 @@ def cross_validate_job(spark, data_dir):
     return forecast.cross_validation(forecast.metrics(scored))
 
 
+def train_models_job(spark: SparkSession, data_dir: str, alphas: tuple[float, ...] | None = None) -> DataFrame:
+    """Each asset's model for use: the best ridge strength, fitted on all labelled rows, stored, with its next forecast."""
+    from marketframe.operators import forecast, segments, tuning
+    rows = _model_rows(spark, data_dir)
+    sums = segments.segment_sums(rows)
+    kept = materialize(forecast.prune_correlated_features(forecast.feature_correlations(rows, sums)))
+    models = tuning.forecast_next(rows, tuning.tuned_models(rows, kept, alphas or tuning.ALPHAS, sums))
+    also = [(F.col("n_rows") - 1).alias("n_rows"), "alpha", "mae_cv", "last_price", "predicted_price"]
+    path = scratch_path(spark, "tuned_models")
+    forecast.used_arrays(models, also).drop("split").write.parquet(path)
+    return spark.read.parquet(path).select("symbol", "n_rows", "alpha", "mae_cv", "features", "coefficients", "intercept",
+                                           "last_price", "predicted_price")
+
+
 def _run_forecast(spark: SparkSession, data_dir: str, run_ts: dt.datetime, seed_log: bool = False):
     from marketframe.plans import forecast_run
     root = scratch_path(spark, "forecast_run")

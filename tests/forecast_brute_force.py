@@ -24,7 +24,7 @@ def kept_features(rows: pd.DataFrame) -> list[str]:
     return [f for f in MODEL_FEATURES if f not in dropped]
 
 
-def fit(train: pd.DataFrame, feats: list[str]):
+def fit(train: pd.DataFrame, feats: list[str], alpha: float = 1.0):
     x = train[feats].to_numpy(dtype=float)
     has = ~np.all(np.isnan(x), axis=0)
     feats = [f for f, h in zip(feats, has) if h]
@@ -37,7 +37,7 @@ def fit(train: pd.DataFrame, feats: list[str]):
     z = (filled - mean) / scale
     y = train["target"].to_numpy(dtype=float)
     zc = z - z.mean(axis=0)
-    b = np.linalg.solve(zc.T @ zc + np.eye(len(feats)), zc.T @ (y - y.mean()))
+    b = np.linalg.solve(zc.T @ zc + alpha * np.eye(len(feats)), zc.T @ (y - y.mean()))
     return dict(features=feats, medians=med, means=mean, scales=scale, coefficients=b, intercept=y.mean())
 
 
@@ -76,6 +76,26 @@ def batch(pt: pd.DataFrame) -> dict:
     return out
 
 
+def tuned(pt: pd.DataFrame, alphas) -> dict:
+    out = {}
+    for symbol, rows in model_rows(pt).groupby("symbol"):
+        lab, kept = rows[rows["target"].notna()], kept_features(rows)
+        n = len(lab)
+        if n < 10:
+            continue
+        t, errors = n // 6, {}
+        for alpha in alphas:
+            maes = []
+            for end in (n - (5 - k) * t for k in range(5)):
+                test = lab.iloc[end:end + t]
+                maes.append(np.mean(np.abs(test["target"].to_numpy() - predict(fit(lab.iloc[:end], kept, alpha), test))))
+            errors[alpha] = np.mean(maes)
+        alpha = max(a for a, e in errors.items() if e <= min(errors.values()) + 1e-9 * lab["target"].mean())
+        model = fit(lab, kept, alpha)
+        out[symbol] = dict(n=n, alpha=alpha, mae_cv=errors[alpha], model=model, predicted_price=predict(model, rows.iloc[[-1]])[0])
+    return out
+
+
 def live(pt: pd.DataFrame) -> dict:
     out = {}
     for symbol, df in pt.sort_values(["symbol", "ts"]).groupby("symbol"):

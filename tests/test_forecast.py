@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.functions.columns import nan_to_null
-from marketframe.operators import forecast, layout, live
+from marketframe.operators import forecast, layout, live, tuning
 from marketframe.plans import forecast_run
 from tests import forecast_brute_force as ref
 
@@ -89,6 +89,25 @@ def test_ridge_arrays_match_numpy(table):
         assert models[symbol]["intercept"] == pytest.approx(m["intercept"], rel=1e-12)
 
 
+@pytest.mark.parametrize("rows_per_block", [layout.ROWS_PER_BLOCK, 20])
+def test_tuned_models_match_numpy(table, monkeypatch, rows_per_block):
+    pdf, sdf = table
+    monkeypatch.setattr(layout, "ROWS_PER_BLOCK", rows_per_block)
+    expected = ref.tuned(pdf, tuning.ALPHAS)
+    rows = forecast.model_rows(sdf)
+    kept = forecast.prune_correlated_features(forecast.feature_correlations(rows))
+    models = tuning.forecast_next(rows, tuning.tuned_models(rows, kept))
+    got = {r["symbol"]: r for r in forecast.used_arrays(models, ["alpha", "mae_cv", "n_rows", "last_price", "predicted_price"]).collect()}
+    assert set(got) == set(expected)
+    for symbol, exp in expected.items():
+        row = got[symbol]
+        assert (row["alpha"], row["n_rows"] - 1, row["features"]) == (exp["alpha"], exp["n"], exp["model"]["features"])
+        for key in ("medians", "means", "scales", "coefficients"):
+            np.testing.assert_allclose(row[key], exp["model"][key], rtol=1e-8, atol=1e-10)
+        assert row["mae_cv"] == pytest.approx(exp["mae_cv"], rel=1e-8)
+        assert row["predicted_price"] == pytest.approx(exp["predicted_price"], rel=1e-8)
+
+
 def test_live_forecast_matches_lstsq(table):
     pdf, sdf = table
     expected = ref.live(pdf)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.operators import daily, features, history, hourly, indicators, monitoring, quotes, retention, sentiment, series, signals
-from marketframe.plans import tables
+from marketframe.plans import exports, tables
 from marketframe.session import materialize, scratch_path
 from marketframe.sources import csv_files, payloads
 from marketframe.sources.landed import read_landed
@@ -141,9 +141,7 @@ def latest_indicator_snapshot_job(spark, data_dir):
 
 def export_series_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every asset's series as ';'-separated files and return the files read back."""
-    path = scratch_path(spark, "series_csv")
-    csv_files.write_series_csv(load_series(spark, data_dir), path)
-    return csv_files.read_series_csv(spark, path)
+    return exports.SeriesExport(spark, scratch_path(spark, "series_csv")).replace(load_series(spark, data_dir))
 
 
 # ---- features and the price table ----------------------------------------------------------
@@ -587,7 +585,8 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_ticks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketframe.streaming import landings
     root = scratch_path(spark, "ticks")
-    return landings.dedup_ticks_stream(spark, data_dir, f"{root}/out", f"{root}/checkpoint")
+    table = tables.Table(spark, f"{root}/ticks", schemas.TICKS, sort_by=PRICE_KEY, month_column="ts")
+    return landings.dedup_ticks_stream(spark, data_dir, table, f"{root}/checkpoint")
 
 
 def sentiment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ PRICE_TABLE_COLUMNS = [
 
 SERIES_TABLE = _schema(("symbol", _S), ("ts", _TS), ("price", _D), ("volume", _D))
 
+TICKS = _schema(("symbol", _S), ("ts", _TS), ("price", _D), ("volume", _D), ("fetched_at", _TS))
+
 PRICE_TABLE = _schema(("symbol", _S), ("ts", _TS), *[(c, _D) for c in PRICE_TABLE_COLUMNS[2:]])
 
 # Model features in pruning order: twenty required, then six optional.

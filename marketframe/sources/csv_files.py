@@ -20,8 +20,7 @@ SERIES_FILE = T.StructType([
 def write_series_csv(series: DataFrame, path: str) -> None:
     """Write one folder per asset (``symbol=<asset>``) of ';'-separated files with a header.
 
-    The write fails rather than replace an existing folder; each export goes to a new
-    path and readers take the newest.
+    The write fails rather than replace an existing folder (see ``plans.exports`` for exports that are replaced).
     """
     # One task per (asset, month): a hot asset's export is written by many tasks into its folder.
     month = F.date_format(utc_date("timestamp"), "yyyy-MM")

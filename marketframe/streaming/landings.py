@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import nan_to_null
 from marketframe.operators import indicators
 from marketframe.plans import refresh, tables
 from marketframe.schemas import LANDED
+from marketframe.session import materialize
 from marketframe.sources import payloads
 
 PRICE_KEY = ["symbol", "ts"]
@@ -30,8 +32,8 @@ def landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_tri
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, checkpoint: str, process) -> None:
-    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, checkpoint: str, process, mode: str = "append") -> None:
+    query = (stream.writeStream.foreachBatch(process).outputMode(mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -77,21 +79,28 @@ def sentiment_stream(spark: SparkSession, folder: str, table: tables.Table, chec
 
 
 def dedup_ticks(points: DataFrame, watermark: str = TICK_WATERMARK) -> DataFrame:
-    """Each (symbol, ts) once from overlapping landings; points behind the watermark are dropped.
+    """The earliest landing of each (symbol, ts) so far; points behind the watermark are dropped.
 
-    The deduplication state is bounded by the watermark, so it does not grow with history.
+    As a stream (in update mode), a key is passed again only when a landing arrives that is earlier than the one passed
+    before, so a table that takes these updates ends up the same in whatever order files arrive. The state holds one landing
+    per key within the watermark and does not grow with history. A landing without a time comes after all others.
     """
-    cleaned = points.withColumn("price", F.when(~F.isnan("price"), F.col("price"))) \
-        .withColumn("volume", F.when(~F.isnan("volume"), F.col("volume")))
-    return (cleaned.where(F.col("price").isNotNull()).withWatermark("ts", watermark)
-            .dropDuplicatesWithinWatermark(PRICE_KEY).select("symbol", "ts", "price", "volume", "fetched_at"))
+    landing = F.struct(F.col("fetched_at").isNull().alias("unknown"), "fetched_at", "price", nan_to_null("volume").alias("volume"))
+    usable = points.withColumn("price", nan_to_null("price")).where("symbol IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL")
+    return (usable.withWatermark("ts", watermark).groupBy(*PRICE_KEY).agg(F.min(landing).alias("first"))
+            .select(*PRICE_KEY, "first.price", "first.volume", "first.fetched_at"))
 
 
-def dedup_ticks_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
+def tick_batch(batch: DataFrame, table: tables.Table) -> None:
+    """Bring the table up to date with one micro-batch of ``dedup_ticks``; a replay writes the same rows again."""
+    batch = materialize(batch)  # evaluated once, whole, as it updates the stream's state
+    if not batch.isEmpty():
+        tables.upsert_columns(table, batch, PRICE_KEY, ["price", "volume", "fetched_at"])
+
+
+def dedup_ticks_stream(spark: SparkSession, folder: str, table: tables.Table, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Write the deduplicated tick stream to ``output`` (append) and return what it holds."""
+    """Maintain a table of ticks, each once, from overlapping landings as they arrive; returns the table."""
     ticks = dedup_ticks(landed_stream(spark, folder, "price_points", max_files_per_trigger))
-    query = (ticks.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(output))
-    query.awaitTermination()
-    return spark.read.parquet(output)
+    _run(ticks, checkpoint, lambda batch, _id: tick_batch(batch, table), mode="update")
+    return table.read()

@@ -217,3 +217,45 @@ def test_crowded_months_are_rewritten_as_one_folder(spark, monkeypatch):
         store.append(_series(spark, [("a", i, float(i)), *([("a", 40, 9.0)] if not i else [])]))
     assert {month: len(folders) for month, folders in store.manifest()[1]["folders"].items()} == {"2024-01": 1, "2024-02": 1}
     assert sorted(r["price"] for r in store.read().collect()) == [0.0, 1.0, 2.0, 9.0]
+
+
+def test_ticks_are_the_same_in_any_order_of_landing(spark):
+    """Made-up landings of overlapping pulls, some fetched earlier but landing later, read in two runs of the stream."""
+    schema = schemas.LANDED["price_points"]
+    pulls = []
+    for pull in range(4):
+        fetched = T0 + dt.timedelta(days=10 + pull)
+        rows = [dict(symbol=s, ts=T0 + dt.timedelta(days=pull + i), price=100.0 * pull + i, volume=None if i == 2 else float("nan"), fetched_at=fetched)
+                for s in ("a", "b") for i in range(8)]
+        rows.append(dict(symbol="a", ts=T0, price=float("nan"), volume=1.0, fetched_at=T0))
+        pulls.append([tuple(r.get(f) for f in schema.fieldNames()) for r in rows])
+    results = []
+    for order in ((0, 1, 2, 3), (3, 1, 0, 2)):
+        folder, root = tempfile.mkdtemp(prefix="ticks-"), scratch_path(spark, "t_ticks")
+        store = tables.Table(spark, f"{root}/ticks", schemas.TICKS, sort_by=["symbol", "ts"], month_column="ts")
+        for n, pull in enumerate(order):
+            part = os.path.join(folder, f"tmp{n}")
+            spark.createDataFrame(pulls[pull], schema).coalesce(1).write.parquet(part)
+            src, = [f for f in os.listdir(part) if f.endswith(".parquet")]
+            os.rename(os.path.join(part, src), os.path.join(folder, f"price_points-{n}.parquet"))
+            if n % 2:  # each run starts the stream again
+                found = landings.dedup_ticks_stream(spark, folder, store, f"{root}/ckpt", max_files_per_trigger=1)
+        results.append(sorted(found.collect()))
+    assert results[0] == results[1]
+    assert [(r["symbol"], r["price"]) for r in results[0] if r["symbol"] == "a"] == [
+        ("a", p) for p in [*map(float, range(8)), 107.0, 207.0, 307.0]]
+    assert all(r["volume"] is None for r in results[0])
+
+
+def test_a_new_export_replaces_the_last_one(spark):
+    from marketframe.plans.exports import SeriesExport
+    export = SeriesExport(spark, scratch_path(spark, "t_export"))
+    series = spark.createDataFrame([("a", T0, 1.5, None), ("b", T0, 2.0, 3.0)], schemas.SERIES_TABLE)
+    assert export.read().collect() == [] and export.folder() is None
+    first = export.replace(series)
+    export.replace(series.where("symbol = 'b'"))
+    assert [r["symbol"] for r in export.read().collect()] == ["b"]
+    assert sorted(first.collect()) == sorted(series.collect())  # a reader of the last export can finish
+    with pytest.raises(Exception):
+        export.replace(series.withColumn("price", F.raise_error(F.lit("broken off")).cast("double")))
+    assert [r["symbol"] for r in export.read().collect()] == ["b"]

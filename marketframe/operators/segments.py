@@ -11,6 +11,7 @@ gap can later be filled with a training median, whose value depends on the split
 
 from __future__ import annotations
 
+import copy
 import functools
 import operator
 
@@ -108,9 +109,13 @@ def _summarize(batches):
         yield summaries()
 
 
-def segment_sums(rows: DataFrame) -> DataFrame:
-    """Summaries of model rows, one or a few per (symbol, segment, missing). The newest row, without target, is a segment too."""
-    chosen = rows.select("symbol", F.col("n_rows").cast("long"), _segment().alias("segment"), *COLUMNS)
+def segment_sums(rows: DataFrame, segment: Column | None = None) -> DataFrame:
+    """Summaries of model rows, one or a few per (symbol, segment, missing). The newest row, without target, is a segment too.
+
+    ``segment`` numbers the segments, from 0 in time order, where others than those of the validation splits are wanted.
+    """
+    number = _segment() if segment is None else segment
+    chosen = rows.select("symbol", F.col("n_rows").cast("long"), number.cast("int").alias("segment"), *COLUMNS)
     return materialize(chosen.mapInArrow(_summarize, SUMS))
 
 
@@ -127,6 +132,13 @@ class Sums:
         self.moments = np.zeros((len(table), WIDTH, WIDTH))
         self.moments[:, _PAIRS[0], _PAIRS[1]] = self.moments[:, _PAIRS[1], _PAIRS[0]] = matrix("moments")
 
+    def up_to(self, last: int) -> Sums:
+        """The summaries of the segments up to ``last`` alone."""
+        part, chosen = copy.copy(self), self.segment <= last
+        for name, values in vars(self).items():
+            setattr(part, name, values[chosen])
+        return part
+
 
 def correlations(sums: Sums) -> np.ndarray:
     """|r| of every two features over the rows that have both; NaN for under two rows or a constant feature."""

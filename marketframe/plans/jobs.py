@@ -506,6 +506,14 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_models(forecast.score(forecast.memberships(rows, [forecast.HOLDOUT]), models), table)
 
 
+def walk_forward_job(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 2, 1), last: dt.date = dt.date(2026, 1, 1)
+                     ) -> DataFrame:
+    """The batch forecast redone at every month start from earlier data alone, beside the price that followed."""
+    from marketframe.operators import walk_forward
+    return walk_forward.walk_forward(materialize(load_series(spark, data_dir)), materialize(load_sentiment(spark, data_dir)),
+                                     walk_forward.month_starts(first, last))
+
+
 def forecast_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged forecasts against the prices that followed, per asset and model version."""
     from marketframe.operators import evaluation
@@ -589,6 +597,13 @@ def dedup_ticks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.dedup_ticks_stream(spark, data_dir, table, f"{root}/checkpoint")
 
 
+def replay_hourly_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hourly run read and added to a fresh price table, replayed over chart files as they arrived."""
+    from marketframe.streaming import arrivals
+    root = scratch_path(spark, "arrivals")
+    return arrivals.replay_hourly_runs(spark, data_dir, arrivals.stores_under(spark, root), f"{root}/checkpoint")
+
+
 def sentiment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketframe.streaming import landings
     root = scratch_path(spark, "sentiment_stream")

@@ -222,6 +222,16 @@ def insert_if_absent(table: Table, incoming: DataFrame, keys: Sequence[str],
     return table.append(absent_keys(table, shaped, keys))
 
 
+def keep_earliest(table: Table, incoming: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+    """Keep the earliest row of each key by its ``arrival`` columns, whatever order batches come in; only touched months are rewritten."""
+    batch = incoming.select(*table.schema.fieldNames())
+    if not table.month_column:
+        return table.replace(first_per_key(table.read().unionByName(batch), keys, arrival))
+    months = batch.select(month_of(table.month_column).alias(MONTH)).distinct()
+    touched = table.read_with_month().join(F.broadcast(months), MONTH, "left_semi").drop(MONTH)
+    return table.replace_months(first_per_key(touched.unionByName(batch), keys, arrival))
+
+
 def merge_columns(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]
                   ) -> DataFrame:
     """Full outer merge: matched keys take ``update`` columns from ``incoming`` (NULLs too), others keep theirs."""

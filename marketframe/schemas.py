@@ -26,6 +26,8 @@ LANDED = {
     "host_metrics": _schema(("metric", _S), ("instance", _S), ("id", _S), ("mountpoint", _S),
                             ("ts", _TS), ("value", _D)),
     "history_lines": _schema(("line_id", _L), ("file", _S), ("exported_at", _TS), ("line_no", _I), ("line", _S)),
+    "payload_arrivals": _schema(("arrival_id", _L), ("file", _S), ("arrived_at", _TS), ("symbol", _S), ("fetched_at", _TS),
+                                ("status", _I), ("body", _S)),
     "landed_files": _schema(("path", _S), ("folder", _S), ("kind", _S), ("symbol", _S),
                             ("modified_at", _TS), ("size_bytes", _L)),
 }

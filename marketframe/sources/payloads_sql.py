@@ -39,6 +39,35 @@ QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at, payload_
 
 INCREMENTAL_REFRESH_SQL = INGEST_MARKET_CHARTS_SQL
 
+# Collection runs at minute 10 of every hour over chart files as they arrived.
+REPLAY_HOURLY_RUNS_SQL = f"""WITH chart_payloads AS (
+    SELECT arrival_id AS payload_id, symbol, arrived_at AS fetched_at, status, body FROM payload_arrivals
+), {CHARTS_CTE},
+arrivals AS (
+    SELECT *, time_bucket(INTERVAL 1 hour, arrived_at, TIMESTAMPTZ '2000-01-01 00:10:00+00') + INTERVAL 1 hour AS run_ts FROM payload_arrivals
+),
+usable AS (
+    SELECT p.payload_id AS arrival_id, a.run_ts, p.price,
+           row_number() OVER first_come AS place, first_value(p.price) OVER first_come AS stored
+    FROM points p JOIN arrivals a ON a.arrival_id = p.payload_id
+    WHERE p.ts IS NOT NULL AND p.price IS NOT NULL AND lower(CAST(p.price AS VARCHAR)) <> 'nan'
+    WINDOW first_come AS (PARTITION BY p.symbol, p.ts ORDER BY a.arrived_at, a.arrival_id, p.position)
+),
+read AS (
+    SELECT run_ts, count(*) AS points_read, count(*) FILTER (place = 1) AS points_added, count(*) FILTER (price <> stored) AS points_revised
+    FROM usable GROUP BY run_ts
+),
+latest AS (SELECT run_ts, max(max(fetched_at)) OVER (ORDER BY run_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+           FROM arrivals GROUP BY run_ts),
+runs AS (
+    SELECT run_ts, count(*) AS arrivals, count(*) FILTER (fetched_at <= before) AS late_arrivals,
+           count(*) FILTER (arrival_id NOT IN (SELECT arrival_id FROM usable)) AS unusable
+    FROM arrivals JOIN latest USING (run_ts) GROUP BY run_ts
+)
+SELECT run_ts, arrivals, late_arrivals, unusable, coalesce(points_read, 0) AS points_read, coalesce(points_added, 0) AS points_added,
+       coalesce(points_revised, 0) AS points_revised
+FROM runs LEFT JOIN read USING (run_ts)"""
+
 PARSE_SPOT_QUOTES_SQL = """
 SELECT quote_id, symbol, run_ts, fetched_at,
        CASE WHEN t IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN json_extract(body, path)::DOUBLE END AS price

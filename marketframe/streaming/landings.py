@@ -32,7 +32,8 @@ def landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_tri
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, checkpoint: str, process, mode: str = "append") -> None:
+def run_stream(stream: DataFrame, checkpoint: str, process, mode: str = "append") -> None:
+    """Pass what has landed since the last run to ``process`` in micro-batches, and stop."""
     query = (stream.writeStream.foreachBatch(process).outputMode(mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -59,7 +60,7 @@ def incremental_refresh(spark: SparkSession, folder: str, prices: tables.Table,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the refresh on every chart payload file that landed since the last run; returns the price table."""
     stream = landed_stream(spark, folder, "chart_payloads", max_files_per_trigger)
-    _run(stream, checkpoint, lambda batch, _id: refresh_batch(batch, prices, quarantine))
+    run_stream(stream, checkpoint, lambda batch, _id: refresh_batch(batch, prices, quarantine))
     return prices.read()
 
 
@@ -74,7 +75,7 @@ def sentiment_stream(spark: SparkSession, folder: str, table: tables.Table, chec
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the daily sentiment table from sentiment responses as they land; returns the table."""
     stream = landed_stream(spark, folder, "sentiment_payloads", max_files_per_trigger)
-    _run(stream, checkpoint, lambda batch, _id: sentiment_batch(batch, table))
+    run_stream(stream, checkpoint, lambda batch, _id: sentiment_batch(batch, table))
     return table.read()
 
 
@@ -102,5 +103,5 @@ def dedup_ticks_stream(spark: SparkSession, folder: str, table: tables.Table, ch
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain a table of ticks, each once, from overlapping landings as they arrive; returns the table."""
     ticks = dedup_ticks(landed_stream(spark, folder, "price_points", max_files_per_trigger))
-    _run(ticks, checkpoint, lambda batch, _id: tick_batch(batch, table), mode="update")
+    run_stream(ticks, checkpoint, lambda batch, _id: tick_batch(batch, table), mode="update")
     return table.read()

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 
 LANDED_TABLES = ["assets", "price_points", "chart_payloads", "quote_payloads", "sentiment_payloads",
-                 "forecast_log", "job_runs", "host_metrics", "landed_files", "history_lines"]
+                 "forecast_log", "job_runs", "host_metrics", "landed_files", "history_lines", "payload_arrivals"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

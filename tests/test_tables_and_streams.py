@@ -259,3 +259,21 @@ def test_a_new_export_replaces_the_last_one(spark):
     with pytest.raises(Exception):
         export.replace(series.withColumn("price", F.raise_error(F.lit("broken off")).cast("double")))
     assert [r["symbol"] for r in export.read().collect()] == ["b"]
+
+
+def test_hourly_runs_are_the_same_in_any_batches(spark, sf_small):
+    """The files arrive in one batch, or in three, newest first, with a stop after each."""
+    from marketframe.streaming import arrivals
+    landed = spark.read.parquet(os.path.join(sf_small, "payload_arrivals.parquet")).toPandas().sort_values("arrived_at", ascending=False)
+    reports = []
+    for parts in (1, 3):
+        folder, root = tempfile.mkdtemp(prefix="arrivals-"), scratch_path(spark, "t_arrivals")
+        for n in range(parts):
+            landed.iloc[n * len(landed) // parts:(n + 1) * len(landed) // parts].to_parquet(
+                os.path.join(folder, f"payload_arrivals-{n}.parquet"), coerce_timestamps="us", index=False)
+            stores = arrivals.stores_under(spark, root)
+            report = arrivals.replay_hourly_runs(spark, folder, stores, f"{root}/checkpoint")
+        reports.append(sorted(report.collect()))
+        assert sum(r["points_added"] for r in reports[-1]) == stores.prices.read().count()
+        assert sum(r["unusable"] for r in reports[-1]) == stores.unusable.read().count() > 0
+    assert reports[0] == reports[1]

@@ -161,7 +161,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, n: int = 5) -> Data
     `component_id` is the smallest doc_id that links reach from a document, itself included. Words are runs of anything
     but white space with ASCII letters lower-cased. A text of fewer than `n` words is one n-gram; a null text or one
     without words has an empty set, links with nothing and keeps its own doc_id. Every input row gives one row, repeated
-    ones included; a row with a null doc_id takes part through its text. Other columns of `documents` don't matter.
+    ones included; a row with a null doc_id belongs to the group of rows with the same set, if there are any, but adds no links.
+    Other columns of `documents` don't matter.
     """
     sets = materialize(ngram_sets(documents, n))
     nodes = materialize(sets.where("set_id IS NOT NULL").groupBy("set_id").agg(

@@ -28,10 +28,12 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9](?:[ ().-]*+[0-9]){8,14}+(?![ ().-]*+[0-9])",
 }
-#: Runs of 16 or more letters, digits, `_` and `-`.
-CANDIDATE = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+"
+_CONTEXT = "token|secret|password|passwd|pwd|key|credential|bearer|session|account|iban|ssn|passport|licence|login"
+#: Runs of 16 or more letters, digits, `_` and `-`, and of 6 or more that a context word assigns, as in `password = x`.
+CANDIDATE = (r"(?<![A-Za-z0-9_-])(?:[A-Za-z0-9_-]{16,}+"
+             rf"|(?<=[=:][ \"']{{0,2}})(?<=(?i:{_CONTEXT})[ \"']{{0,2}}[=:][ \"']{{0,2}})[A-Za-z0-9_-]{{6,}}+)")
 
-_SECRET_WORDS = r"(?i)(token|secret|password|passwd|pwd|key|credential|bearer|session|account|iban|ssn|passport|licence|login)\W{0,6}$"
+_SECRET_WORDS = rf"(?i)({_CONTEXT})\W{{0,6}}$"
 _OTHER_WORDS = r"(?i)(version|commit|revision|checksum|isbn|issn|doi|figure|table|page|chapter)\W{0,6}$"
 
 

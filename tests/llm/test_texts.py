@@ -89,6 +89,16 @@ def test_credentials_are_learned_from_votes(spark):
     assert all(bool(r["secret"]) == ("token" in r["text"]) for r in rows)
 
 
+def test_short_credentials_need_a_context_word_that_assigns_them(spark):
+    """All credentials are made up for the test."""
+    rng = random.Random(2)
+    texts = [f'set token = "{rng.randrange(16 ** 39, 16 ** 40):x}" and go' for _ in range(30)] + [f"see the long-winded-section-name{i} here" for i in range(30)]
+    short = {"my password = hunter2 ok": ["hunter2"], 'passwd: "x9" or Passport: X1234567.': ["X1234567"], "password = unknown": [],
+             "the key 2024001 report, session 2024-05-12, hunter2 = password": []}
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate([*texts, *short])), "doc_id long, text string")).collect()
+    assert {r["text"]: [s["value"] for s in r["secret"]] for r in rows if r["text"] in short} == short
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     sizes = {i: len(WORD.findall(t)) for i, t in _texts(documents)}

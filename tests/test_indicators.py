@@ -115,3 +115,16 @@ def test_rsi_stays_within_bounds(spark):
     _, df = random_walks(spark, seed=13, n=300)
     out = ind.rsi_and_bands(df).toPandas()
     assert out["rsi"].between(0, 100).all()
+
+
+def test_indicator_view_fills_only_rsi_and_adx(spark):
+    from marketframe.operators.signals import indicator_view
+    from marketframe.schemas import INDICATOR_COLUMNS
+    full = dict(symbol="a", ts=dt.datetime(2024, 1, 1), price=9.0, volume=1.0, **{c: float(i + 1) for i, c in enumerate(INDICATOR_COLUMNS)})
+    empty = {**full, "symbol": "b", **{c: None for c in INDICATOR_COLUMNS}, "macd": 5.0}
+    table = "symbol string, ts timestamp, price double, volume double, " + ", ".join(f"{c} double" for c in INDICATOR_COLUMNS)
+    rows = {r["symbol"]: r.asDict() for r in indicator_view(spark.createDataFrame([tuple(x.values()) for x in (full, empty)], table)).collect()}
+    stored = {c: full[c] for c in rows["a"]}
+    assert rows["a"] == {**stored, "macd_histogram": full["macd"] - full["macd_signal"]} != stored
+    assert {c: v for c, v in rows["b"].items() if v is not None} == {
+        "symbol": "b", "ts": full["ts"], "price": 9.0, "rsi": 0.0, "adx": 0.0, "macd": 5.0}

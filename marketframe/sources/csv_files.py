@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketframe.functions.columns import utc_date
-
 SEPARATOR = ";"
+# An asset with more rows than this is exported as several files, each written by a task of its own.
+ROWS_PER_FILE = 1 << 20
 # Timestamps are written in UTC with microseconds and offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 SERIES_FILE = T.StructType([
@@ -17,17 +17,22 @@ SERIES_FILE = T.StructType([
 ])
 
 
-def write_series_csv(series: DataFrame, path: str) -> None:
+def write_series_csv(series: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write one folder per asset (``symbol=<asset>``) of ';'-separated files with a header.
 
-    The write fails rather than replace an existing folder (see ``plans.exports`` for exports that are replaced).
+    An asset has one file, or one for about every ``rows_per_file`` rows if it has more. The write fails rather than
+    replace an existing folder (see ``plans.exports`` for exports that are replaced).
     """
-    # One task per (asset, month): a hot asset's export is written by many tasks into its folder.
-    month = F.date_format(utc_date("timestamp"), "yyyy-MM")
-    (series.select(F.col("ts").alias("timestamp"), "price", "volume", "symbol")
-     .repartition("symbol", month).sortWithinPartitions("symbol", "timestamp")
+    sizes = series.groupBy("symbol").agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_files"))
+    # Only assets of several files are looked up: at most one for every rows_per_file rows of the export.
+    split = series.join(F.broadcast(sizes.where("_files > 1")), "symbol", "left")
+    part = F.when(F.col("_files") > 1, F.pmod(F.xxhash64("ts"), F.col("_files"))).otherwise(F.lit(0))
+    (split.select(F.col("ts").alias("timestamp"), "price", "volume", "symbol", part.alias("_part"))
+     .repartition("symbol", "_part").sortWithinPartitions("symbol", "timestamp").drop("_part")
      .write.mode("errorifexists").partitionBy("symbol")
      .option("sep", SEPARATOR).option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
+     # tasks move their files into place themselves, instead of one process those of all assets
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .csv(path))
 
 

@@ -261,6 +261,23 @@ def test_a_new_export_replaces_the_last_one(spark):
     assert [r["symbol"] for r in export.read().collect()] == ["b"]
 
 
+def test_an_asset_is_exported_as_one_file_unless_it_is_large(spark, tmp_path):
+    from marketframe.sources import csv_files
+    series = spark.range(900).select(
+        F.when(F.col("id") < 190, "small").otherwise("large").alias("symbol"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 86_400).alias("ts"),
+        F.col("id").cast("double").alias("price"), F.lit(None).cast("double").alias("volume"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        csv_files.write_series_csv(series, str(tmp_path / "export"), rows_per_file=200)
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert len(list((tmp_path / "export" / "symbol=small").glob("*.csv"))) == 1
+    assert 1 < len(list((tmp_path / "export" / "symbol=large").glob("*.csv"))) <= 4
+    assert sorted(csv_files.read_series_csv(spark, str(tmp_path / "export")).collect()) == sorted(series.collect())
+
+
 def test_hourly_runs_are_the_same_in_any_batches(spark, sf_small):
     """The files arrive in one batch, or in three, newest first, with a stop after each."""
     from marketframe.streaming import arrivals

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,3 +48,25 @@ def test_every_series_row_gets_indicators(spark, sf_small):
     rows = jobs.load_series(spark, sf_small)
     assert rows.join(found.where("rsi IS NOT NULL AND fibo_50 IS NOT NULL"), ["symbol", "ts"], "left_anti").count() == 0
     assert found.count() == rows.count()
+
+
+def test_a_run_of_a_large_asset_costs_its_new_rows_not_its_whole_batch(spark, monkeypatch):
+    rng, computed = random.Random(5), []
+    minute = 60_000_000
+    at = [i * 5 * minute for i in range(12 * 24 * 20)]  # 20 days, every five minutes
+    landed = [t + (25 * 24 * hourly.HOUR if i % 500 == 7 else 0) for i, t in enumerate(at)]
+    known = [-(-t // hourly.HOUR) * hourly.HOUR for t in landed]
+    price = [100 + rng.random() for _ in at]
+    rows = pa.table({"symbol": ["a"] * len(at), "at": at, "price": price, "volume": price, "landed": landed, "known": known,
+                     "run": known, "own": [True] * len(at)})
+    whole = hourly.batch_values
+    monkeypatch.setattr(hourly, "batch_values", lambda prices, *extremes: computed.append(prices.size) or whole(prices, *extremes))
+    found = hourly._first_values(rows).to_pylist()
+    assert sum(computed) < len(set(known)) * (hourly.REACH + 100)
+    for i in (3, 40, 2007, 3000, len(at) - 1):
+        batch = [p for p, t, seen in zip(price, at, landed) if seen <= known[i] and known[i] - hourly.BATCH < t <= known[i]]
+        place = sum(seen <= known[i] and known[i] - hourly.BATCH < t < at[i] for t, seen in zip(at, landed))
+        expected = whole(np.array([batch]), np.array([min(batch)]), np.array([max(batch)]))
+        for name in INDICATOR_COLUMNS:
+            value = expected[name][0, place]
+            assert found[i][name] == (None if np.isnan(value) else pytest.approx(value, rel=1e-9, abs=1e-9)), (i, name)

@@ -165,3 +165,17 @@ def test_profiles_count_missing_features(table):
     empty = sdf.withColumn("rsi", F.when(F.col("symbol") != "alpha", F.col("rsi"))).withColumn("sma_14", F.when(F.col("symbol") != "beta", F.col("sma_14")))
     found = {r["symbol"]: (r["missing_required"], r["empty_optional"]) for r in forecast.check_columns(empty).collect()}
     assert found == {"alpha": (["rsi"], []), "beta": ([], ["sma_14"]), "gamma": ([], []), "delta": ([], [])}
+
+
+def test_the_next_price_is_found_across_parts_of_a_long_series(spark):
+    series = spark.range(200).select(
+        F.when(F.col("id") < 20, "short").otherwise("long").alias("symbol"), F.timestamp_seconds(F.col("id") * 86_400).alias("ts"),
+        F.when(F.col("id") % 7 > 0, F.col("id")).alias("price"))
+    for whole_up_to in (0, 50):
+        found = layout.number_rows(series, following={"target": "price"}, whole_up_to=whole_up_to)
+        rows = {(r["symbol"], r["row_num"]): r for r in found.withColumn("task", F.spark_partition_id()).collect()}
+        for i in range(200):
+            name, first, n = ("short", 0, 20) if i < 20 else ("long", 20, 180)
+            row, after = rows[name, i - first + 1], i + 1
+            assert (row["n_rows"], row["price"]) == (n, i if i % 7 else None)
+            assert row["target"] == (after if after % 7 and after - first < n else None)

@@ -184,7 +184,7 @@ def batch_values(price: np.ndarray, lowest: np.ndarray, highest: np.ndarray) ->
     macd_signal = _average(macd, signal)
 
     recent = _trailing(price, indicators.BOLLINGER_PERIOD, 0.0)
-    mean = sum(recent) / indicators.BOLLINGER_PERIOD
+    mean = np.stack(recent, axis=2).mean(axis=2)
     sma = full(mean, indicators.BOLLINGER_PERIOD)
     width = indicators.BOLLINGER_WIDTH * np.sqrt(sum((values - mean) ** 2 for values in recent) / (indicators.BOLLINGER_PERIOD - 1))
     levels = {name: np.broadcast_to((lowest + (highest - lowest) * ratio)[:, None], price.shape)

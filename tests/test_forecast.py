@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.functions.columns import nan_to_null
-from marketframe.operators import forecast, layout, live, tuning
+from marketframe.operators import forecast, layout, live, segments, tuning
 from marketframe.plans import forecast_run
 from tests import forecast_brute_force as ref
 
@@ -179,3 +179,15 @@ def test_the_next_price_is_found_across_parts_of_a_long_series(spark):
             row, after = rows[name, i - first + 1], i + 1
             assert (row["n_rows"], row["price"]) == (n, i if i % 7 else None)
             assert row["target"] == (after if after % 7 and after - first < n else None)
+
+
+def test_segments_merged_for_correlations_keep_all_moments(spark):
+    """The values are made up."""
+    rng = np.random.default_rng(1)
+    rows = spark.createDataFrame([("a", i + 1, 60, *map(float, rng.random(segments.WIDTH))) for i in range(60)],
+                                 ["symbol", "row_num", "n_rows", *segments.COLUMNS])
+    sums = segments.segment_sums(rows.coalesce(1))
+    whole = segments.whole_sums(sums)
+    assert whole.count() == 1 < sums.count()
+    a, b = (segments.correlations(segments.Sums(s.toArrow())) for s in (sums, whole))
+    assert np.allclose(a, b, atol=1e-12)

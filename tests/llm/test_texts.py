@@ -66,7 +66,8 @@ def test_repeated_passages_match_all_positions(documents):
             if seen[data[k:k + 400]] > 1:
                 gone[k:k + 400] = [True] * 400
         runs = sum(x and not (k and gone[k - 1]) for k, x in enumerate(gone))
-        expected.append((i, len(data), sum(gone), runs, hashlib.sha256(bytes(b for b, x in zip(data, gone) if not x)).hexdigest()))
+        kept = bytes(b for b, x in zip(data, gone) if not x)
+        expected.append((i, len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
     assert sorted(map(tuple, repeated_text.remove_repeats(documents).collect())) == sorted(expected)
 
 

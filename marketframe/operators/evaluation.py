@@ -60,15 +60,15 @@ def forecast_last_labelled(rows: DataFrame, models: DataFrame) -> DataFrame:
                             decision("predicted_price", "price").alias("decision"))
 
 
-def compare_models(scored: DataFrame, price_table: DataFrame) -> DataFrame:
+def compare_models(scored: DataFrame, price_table: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Per asset: test error of the ridge model, the live model and an unchanged price, and the best of them.
 
-    ``scored`` holds the ridge model's test rows. Equal errors go to the simpler model.
+    ``scored`` holds the ridge model's test rows, ``rows`` the model rows if stored already. Equal errors go to the simpler model.
     """
     errors = scored.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(F.col("target") - F.col("predicted"))).alias("mae_ridge"),
         F.avg(F.abs(F.col("target") - F.col("price"))).alias("mae_unchanged"))
-    status, fitted = live.evaluated(price_table)
+    status, fitted = live.evaluated(price_table, rows)
     ols = status.where(F.col("status") == "ok").join(fitted, "symbol").select("symbol", F.col("mae").alias("mae_ols"))
     least = F.least("mae_unchanged", "mae_ridge", "mae_ols")
     best = F.coalesce(*[F.when(F.col(f"mae_{m}") == least, F.lit(m)) for m in ("unchanged", "ridge", "ols")])

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from marketframe.functions.columns import decision, round_half_even
 from marketframe.operators import forecast, layout
 from marketframe.schemas import MODEL_FEATURES, OPTIONAL_FEATURES
+from marketframe.session import materialize, store_rows
 
 K = len(MODEL_FEATURES)
 WIDTH = K + 2  # ones column, features, target
@@ -119,10 +120,13 @@ def _predict(df: DataFrame) -> DataFrame:
     return df.withColumn("predicted", F.col("intercept") + dot)
 
 
-def evaluated(price_table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each symbol's status, and per fitted symbol the test MAE, the forecast of its newest row and that row's price."""
-    rows = forecast.model_rows(price_table)
-    status = live_status(price_table, rows)
+def evaluated(price_table: DataFrame, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each symbol's status, and per fitted symbol the test MAE, the forecast of its newest row and that row's price.
+
+    ``rows`` are the model rows of ``price_table``, if stored already; they are read several times.
+    """
+    rows = store_rows(forecast.model_rows(price_table), "model_rows") if rows is None else rows
+    status = materialize(live_status(price_table, rows))
     roles = _rows_with_role(rows)
     models = fit_ols(roles).join(status.where(F.col("status") == "ok").select("symbol", "n_rows"), "symbol")
     scored = _predict(layout.join_series(roles.where(F.col("role") != "train"), models))
@@ -132,9 +136,9 @@ def evaluated(price_table: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max(F.when(F.col("role") == "newest", F.col("price"))).alias("last_price"))
 
 
-def forecast_live(price_table: DataFrame) -> DataFrame:
+def forecast_live(price_table: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """One row per symbol: status, forecast of the newest kept row and test MAE (both rounded), decision."""
-    status, per_symbol = evaluated(price_table)
+    status, per_symbol = evaluated(price_table, rows)
     ok = F.col("status") == "ok"
     return status.join(per_symbol, "symbol", "left").select(
         "symbol", "status",

@@ -142,7 +142,7 @@ class Table:
         if self.sort_by:
             out = out.sortWithinPartitions(*parts, *self.sort_by)
         folder = f"_version={number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        out.write.partitionBy(*parts).parquet(f"{self.path}/data/{folder}")
+        out.write.partitionBy(*parts).option("compression", "zstd").parquet(f"{self.path}/data/{folder}")
         names = self._names(f"{self.path}/data/{folder}")
         if self.month_column:
             return folder, [name.split("=")[1] for name in names if name.startswith(MONTH)]

@@ -62,3 +62,41 @@ def test_indicators_of_the_earliest_pull_are_kept(spark):
     assert expected.count() == 60
     found = refresh.pull_indicators(charts)
     assert _plain(found) == _plain(expected)
+
+
+def test_later_steps_by_asset_need_no_shuffle(spark):
+    points, senti = _points(spark), _sentiment(spark)
+    prices = lambda part, whole: features.price_table(series.import_price_history(part), senti, whole=whole)
+    rows = forecast.store_model_rows(points, prices)
+    assert _plain(rows.drop("whole")) == _plain(_model_rows(points, senti, 1000))
+    models = spark.createDataFrame([(name, split, 1000, split + 0.5) for name in ("long", "short") for split in (-1, 0)],
+                                   "symbol string, split int, n_rows long, intercept double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = layout.join_series(forecast.memberships(rows, [-1, 0]), models, ["symbol", "split"])
+        plan = rows.where("whole").groupBy("symbol").applyInArrow(lambda table: table, rows.schema)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        # only the models are shuffled
+        assert joined.where("whole")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert joined.where("intercept != split + 0.5").count() == 0
+        expected = forecast.memberships(rows, [-1, 0]).where("symbol != 'other'").count()
+        assert joined.count() == expected > 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_models_of_series_stored_whole_and_cut_up_agree(spark, monkeypatch):
+    points, senti = _points(spark), _sentiment(spark)
+    prices = lambda part, whole: features.price_table(series.import_price_history(part), senti, whole=whole)
+    found = []
+    for most, block in ((1000, 1000), (100, 1000), (100, 100)):  # the long series is whole, stored apart, and also cut up by the fit
+        rows = forecast.store_model_rows(points, prices, most)
+        monkeypatch.setattr(layout, "ROWS_PER_BLOCK", block)
+        assert {r["whole"] for r in rows.select("whole").distinct().collect()} == ({True} if most == 1000 else {True, False})
+        kept = forecast.prune_correlated_features(forecast.feature_correlations(rows))
+        result = {r["symbol"]: r for r in forecast.forecast(rows, kept).collect()}
+        found.append({name: (r["status"], r["n_features"], *[round(r[c], 6) for c in ("predicted_price", "mae_test", "mae_cv_mean")])
+                      for name, r in result.items()})
+        monkeypatch.undo()
+    assert found[0] == found[1] == found[2] and len(found[0]) == 3

@@ -88,7 +88,8 @@ def forecasts_at(rows: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
     # a model scores its test rows and the newest row known to it
     origins = F.transform("known", lambda n, i: F.struct(i.alias("origin"), n.alias("known"), _train_end(n).alias("end")))
     scoring = F.filter(origins, lambda o: (o["known"] > MIN_LABELLED_ROWS) & (F.col("row_num") > o["end"]) & (F.col("row_num") <= o["known"]))
-    members = placed.select("symbol", "ts", "row_num", "price", "target", F.array(*MODEL_FEATURES).alias("x"), F.explode(scoring).alias("_o"))
+    members = placed.select("symbol", "ts", "row_num", "price", "target", F.array(*MODEL_FEATURES).alias("x"), F.explode(scoring).alias("_o"),
+                            *[c for c in rows.columns if c == "whole"])
     members = members.select("*", "_o.origin", (F.col("row_num") == F.col("_o.known")).alias("newest")).drop("_o")
     scored = layout.join_series(members, models, ["symbol", "origin"]).withColumn("predicted", forecast.predicted_price())
     newest = {"ts": "ts", "last_price": "price", "predicted_price": "predicted"}
@@ -108,7 +109,7 @@ def walk_forward(series: DataFrame, sentiment_table: DataFrame, times: Sequence[
     times = [t for t in sorted(times) if begun is not None and begun < t.astimezone(dt.timezone.utc).date()]
     if not times:
         return series.sparkSession.createDataFrame([], RESULT)
-    rows = materialize(forecast.model_rows(features.price_table(series, sentiment_table)))
+    rows = forecast.store_model_rows(series, lambda points, whole: features.price_table(points, sentiment_table, whole=whole))
     forecasts = forecasts_at(rows, times)
     return (forecasts.join(next_prices(series, times), ["symbol", "origin"], "left")
             .select(F.get(F.array(*[F.lit(t) for t in times]), F.col("origin")).alias("as_of"), "symbol", "ts", "last_price", "predicted_price",

@@ -77,3 +77,18 @@ def test_a_series_spread_over_tasks_gives_the_same(tables, monkeypatch):
     assert len(whole) == len(parts) > 8
     for a, b in zip(whole, parts):
         assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:], rel=1e-9)
+
+
+def test_rows_stored_by_asset_are_not_shuffled(tables, spark):
+    series, sentiment = tables
+    times = walk_forward.month_starts(dt.date(2024, 4, 1), dt.date(2024, 7, 1))
+    rows = forecast.store_model_rows(series, lambda points, whole: features.price_table(points, sentiment, whole=whole))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = walk_forward.forecasts_at(rows, times)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # the assets' counts and the models, each with one row or a few per asset
+    assert plan.count("Exchange hashpartitioning(symbol") <= 3
+    assert "Exchange hashpartitioning(symbol" in plan and "_part" not in plan

@@ -104,7 +104,8 @@ def _rows_with_role(rows: DataFrame) -> DataFrame:
     role = (F.when(F.col("row_num") == F.col("n_rows"), F.lit("newest"))
             .when(F.col("row_num") <= n - n_test, F.lit("train")).otherwise(F.lit("test")))
     x = F.array(*[F.coalesce(f, F.lit(0.0)) for f in MODEL_FEATURES])
-    return rows.select("symbol", "ts", "row_num", "price", "target", x.alias("x"), role.alias("role"))
+    return rows.select("symbol", "ts", "row_num", "price", "target", x.alias("x"), role.alias("role"),
+                       *[c for c in rows.columns if c == "whole"])
 
 
 def fit_ols(rows_with_role: DataFrame) -> DataFrame:

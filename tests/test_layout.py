@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import math
 
-from marketframe.operators import features, forecast, indicators, layout, series
+from marketframe.operators import features, forecast, indicators, layout, live, series
 from marketframe.plans import refresh, tables
 
 START = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -79,6 +79,8 @@ def test_later_steps_by_asset_need_no_shuffle(spark):
         assert "Exchange" not in plan
         # only the models are shuffled
         assert joined.where("whole")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        live_joined = layout.join_series(live._rows_with_role(rows), models.where("split = 0").drop("split"))
+        assert live_joined.where("whole")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
         assert joined.where("intercept != split + 0.5").count() == 0
         expected = forecast.memberships(rows, [-1, 0]).where("symbol != 'other'").count()
         assert joined.count() == expected > 100

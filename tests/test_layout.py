@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import math
 
+from pyspark.sql import functions as F
+
 from marketframe.operators import features, forecast, indicators, layout, live, series
 from marketframe.plans import refresh, tables
 
@@ -102,3 +104,17 @@ def test_models_of_series_stored_whole_and_cut_up_agree(spark, monkeypatch):
                       for name, r in result.items()})
         monkeypatch.undo()
     assert found[0] == found[1] == found[2] and len(found[0]) == 3
+
+
+def _many_series(spark):
+    rows = [(f"s{k}", START + dt.timedelta(days=i), 10.0 + math.sin(i * k) + i / 50, float(i % 7 + 1), START + dt.timedelta(days=400))
+            for k in range(60) for i in range(45)]
+    return spark.createDataFrame(rows, "symbol string, ts timestamp, price double, volume double, fetched_at timestamp")
+
+
+def test_tasks_stay_small_however_many_series(spark, monkeypatch):
+    monkeypatch.setattr(layout, "POINTS_PER_TASK", 90)
+    kept = layout.by_length(_many_series(spark), lambda part, whole: part)
+    tasks = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    # 30 tasks for 60 series: a few may meet in one, but never most of them
+    assert sum(tasks) == 60 * 45 and max(tasks) <= 8 * 45

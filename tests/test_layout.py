@@ -118,3 +118,13 @@ def test_tasks_stay_small_however_many_series(spark, monkeypatch):
     tasks = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
     # 30 tasks for 60 series: a few may meet in one, but never most of them
     assert sum(tasks) == 60 * 45 and max(tasks) <= 8 * 45
+
+
+def test_buckets_of_stored_series_grow_with_the_points(spark, monkeypatch):
+    monkeypatch.setattr(layout, "POINTS_PER_TASK", 90)
+    senti = _sentiment(spark)
+    stored = forecast.store_model_rows(_many_series(spark), lambda part, whole: features.price_table(
+        series.import_price_history(part), senti, whole=whole))
+    files = stored.groupBy(F.input_file_name().alias("file")).agg(F.count_distinct("symbol").alias("n")).collect()
+    # each of the 30 tasks writes one bucket
+    assert 15 < len(files) <= 30 and max(r["n"] for r in files) <= 8
